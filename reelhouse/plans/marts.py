@@ -50,7 +50,7 @@ def _session_totals(sessions: DataFrame, key: str) -> DataFrame:
 
 
 def user_profile(s: Silver, keep_exact: bool = False) -> DataFrame:
-    """Every user with country, plan, active subscription dates and playback totals (V1).
+    """Every user with country, plan, active subscription dates and playback totals.
 
     ``total_watch_time_minutes`` multiplies the true minutes by the number of
     active subscription rows sharing those dates, as the historical view did;
@@ -82,7 +82,7 @@ def user_profile(s: Silver, keep_exact: bool = False) -> DataFrame:
 
 
 def content_summary(s: Silver, keep_exact: bool = False) -> DataFrame:
-    """Every item with genres, artists and playback popularity (V2).
+    """Every item with genres, artists and playback popularity.
 
     ``total_watch_time_minutes`` reproduces the historical fan-out: true
     minutes x max(1, genre rows) x max(1, artist rows) of the item.
@@ -119,7 +119,7 @@ def item_genre_lists(s: Silver) -> DataFrame:
 
 
 def playback_history(s: Silver) -> DataFrame:
-    """One row per session with user, title, device, minutes, completion and genres (V3)."""
+    """One row per session with user, title, device, minutes, completion and genres."""
     users = s.users.select("email", F.col("full_name").alias("user_name"))
     items = s.content.select("raw_catalog_id", F.col("title").alias("content_title"),
                              "content_type", F.col("duration_minutes").alias("content_duration_minutes"))
@@ -135,7 +135,7 @@ def playback_history(s: Silver) -> DataFrame:
 
 
 def playlist_details(s: Silver) -> DataFrame:
-    """Per (playlist, owner): item count, titles in list order and total minutes (V4)."""
+    """Per (playlist, owner): item count, titles in list order and total minutes."""
     raw = s.raw
     items = s.content.select(F.col("source_content_id").alias("content_id"), "title", "duration_minutes")
     per_list = (raw.playlist_items.join(items, "content_id", "left")
@@ -170,7 +170,7 @@ def _per_ad(impressions: DataFrame) -> DataFrame:
 
 
 def campaign_summary(s: Silver) -> DataFrame:
-    """Per campaign: ads, impressions, clicks, CTR, reach and ad time (V5).
+    """Per campaign: ads, impressions, clicks, CTR, reach and ad time.
 
     ``total_ad_time_seconds`` adds, once, the length of each of the campaign's
     ads that has no impression row (the historical definition);
@@ -209,7 +209,7 @@ def campaign_summary(s: Silver) -> DataFrame:
 
 
 def monthly_user_activity(s: Silver, keep_exact: bool = False) -> DataFrame:
-    """Per (user, calendar month): sessions, titles, hours, completion (M1)."""
+    """Per (user, calendar month): sessions, titles, hours, completion."""
     completed = F.col("watched_pct") >= config.COMPLETED_PCT
     monthly = (s.sessions.withColumn("activity_month", F.trunc(F.to_date("start_ts"), "month"))
                .groupBy("email", "activity_month")
@@ -228,7 +228,7 @@ def monthly_user_activity(s: Silver, keep_exact: bool = False) -> DataFrame:
 
 
 def genre_popularity(s: Silver, keep_exact: bool = False) -> DataFrame:
-    """Per (genre, content type): items, views, viewers, hours, completion (M2)."""
+    """Per (genre, content type): items, views, viewers, hours, completion."""
     item_genre = (s.content_genres.join(s.content.select("raw_catalog_id", "content_type"),
                                         "raw_catalog_id", "inner"))
     items = item_genre.groupBy("genre_name", "content_type").agg(
@@ -256,7 +256,7 @@ def genre_popularity(s: Silver, keep_exact: bool = False) -> DataFrame:
 
 
 def ad_metrics(s: Silver) -> DataFrame:
-    """Per ad (unserved kept): impressions, clicks, CTR, reach, placements, first/last (M3)."""
+    """Per ad (unserved kept): impressions, clicks, CTR, reach, placements, first/last."""
     ad_key = ["source_ad_id", "advertiser", "ad_duration_seconds"]
     ads = s.ads.select("source_ad_id", "advertiser",
                        F.col("duration_seconds").alias("ad_duration_seconds"),
@@ -274,7 +274,7 @@ def ad_metrics(s: Silver) -> DataFrame:
 
 
 def daily_metrics_from(sessions: DataFrame, impressions: DataFrame, keep_exact: bool = False) -> DataFrame:
-    """Per UTC session date: users, sessions, titles, hours, completion, ad figures (M4)."""
+    """Per UTC session date: users, sessions, titles, hours, completion, ad figures."""
     completed = F.col("watched_pct") >= config.COMPLETED_PCT
     daily = (sessions.withColumn("metric_date", F.to_date("start_ts"))
              .groupBy("metric_date")
@@ -298,5 +298,5 @@ def daily_metrics_from(sessions: DataFrame, impressions: DataFrame, keep_exact:
 
 
 def daily_metrics(s: Silver, keep_exact: bool = False) -> DataFrame:
-    """Daily platform metrics from Silver sessions and attributed impressions (M4)."""
+    """Daily platform metrics from Silver sessions and attributed impressions."""
     return daily_metrics_from(s.sessions, s.impressions, keep_exact)

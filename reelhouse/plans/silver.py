@@ -31,7 +31,7 @@ from . import config
 
 
 def plans_frame(spark: SparkSession, plans: dict | None = None) -> DataFrame:
-    """The subscription plan list (S2): ``plan_name``, ``price``."""
+    """The subscription plan list: ``plan_name``, ``price``."""
     plans = plans or config.PLANS
     schema = T.StructType([T.StructField("plan_name", T.StringType(), False),
                            T.StructField("price", T.DecimalType(10, 2), False)])
@@ -46,6 +46,12 @@ class Silver:
         self.spark = raw.registrations.sparkSession
         self._plans = plans or config.PLANS
 
+    def with_users(self, users: DataFrame) -> "Silver":
+        """The same Silver derivation, with ``users`` standing for the user table."""
+        other = Silver(self.raw, self._plans)
+        other.__dict__["users"] = users
+        return other
+
     # ------------------------------------------------------------------ lookups
     @cached_property
     def plans(self) -> DataFrame:
@@ -83,7 +89,7 @@ class Silver:
 
     @cached_property
     def users(self) -> DataFrame:
-        """One user per e-mail address; the lowest landing id wins (S3)."""
+        """One user per e-mail address; the lowest landing id wins."""
         ok = self._typed_users().where(F.col("_reject").isNull()).drop("_reject")
         return first_per_key(ok, ["email"], "raw_id").select(
             "email", "raw_id", "source_user_id", "full_name", "country_name", "plan_name",
@@ -118,19 +124,19 @@ class Silver:
 
     @cached_property
     def content(self) -> DataFrame:
-        """One item per accepted catalog row, no deduplication (S6)."""
+        """One item per accepted catalog row, no deduplication."""
         return self._typed_content().where(F.col("_reject").isNull()).drop("_reject")
 
     @cached_property
     def genres(self) -> DataFrame:
-        """Distinct genre names of all catalog rows (S4)."""
+        """Distinct genre names of all catalog rows."""
         return (self.raw.catalog.select(F.explode(split_list("genero")).alias("genre_name"))
                 .distinct()
                 .withColumn("parent_genre_name", F.lit(None).cast("string")))
 
     @cached_property
     def content_genres(self) -> DataFrame:
-        """(item, genre) pairs; items sharing a content id share their genres (S7)."""
+        """(item, genre) pairs; items sharing a content id share their genres."""
         by_source = (self.raw.catalog.where(F.col("content_id").isNotNull())
                      .select(F.col("content_id").alias("source_content_id"),
                              F.explode(split_list("genero")).alias("genre_name"))
@@ -148,7 +154,7 @@ class Silver:
 
     @cached_property
     def artists(self) -> DataFrame:
-        """Distinct credited names, ``director`` when found inside a video row's credit (S5)."""
+        """Distinct credited names, ``director`` when found inside a video row's credit."""
         names = self._credits().select("artist_name")
         video_credits = (self.raw.catalog.where(F.col("tipo") == config.VIDEO_TYPE)
                          .select(F.col("director_artista").alias("credit")))
@@ -160,7 +166,7 @@ class Silver:
 
     @cached_property
     def content_artists(self) -> DataFrame:
-        """(item, name, role) for every credit of every row with the item's content id (S8)."""
+        """(item, name, role) for every credit of every row with the item's content id."""
         by_source = (self._credits().where(F.col("content_id").isNotNull())
                      .select(F.col("content_id").alias("source_content_id"), "artist_name",
                              F.when(F.col("video_row"), F.lit(config.CREDIT_DIRECTOR))
@@ -173,7 +179,7 @@ class Silver:
     # -------------------------------------------------------------- playback
     @cached_property
     def devices(self) -> DataFrame:
-        """Distinct trimmed device labels; the empty label is a device (S9)."""
+        """Distinct trimmed device labels; the empty label is a device."""
         return (self.raw.logs.where(F.col("dispositivo").isNotNull())
                 .select(trim_spaces("dispositivo").alias("device_type")).distinct()
                 .withColumn("operating_system", F.lit(None).cast("string")))
@@ -213,7 +219,7 @@ class Silver:
 
     @cached_property
     def sessions(self) -> DataFrame:
-        """Typed playback sessions tied to known users and items (S10)."""
+        """Typed playback sessions tied to known users and items."""
         return self.sessions_from(self.raw.logs)
 
     # --------------------------------------------------------- subscriptions
@@ -242,7 +248,7 @@ class Silver:
 
     @cached_property
     def subscriptions(self) -> DataFrame:
-        """Subscription records tied to known users and plans (S11)."""
+        """Subscription records tied to known users and plans."""
         return self._paired_subscriptions.where(F.col("_reject").isNull()).drop("_reject")
 
     # ------------------------------------------------------------ advertising
@@ -254,7 +260,7 @@ class Silver:
 
     @cached_property
     def ad_campaigns(self) -> DataFrame:
-        """One campaign per advertiser named in impression metadata (S12)."""
+        """One campaign per advertiser named in impression metadata."""
         return (self._impression_fields().where(F.col("_advertiser").isNotNull())
                 .select(F.col("_advertiser").alias("advertiser")).distinct()
                 .select("advertiser",
@@ -265,7 +271,7 @@ class Silver:
 
     @cached_property
     def ads(self) -> DataFrame:
-        """One ad per distinct (ad id, advertiser, length) seen in impressions (S13)."""
+        """One ad per distinct (ad id, advertiser, length) seen in impressions."""
         variants = (self._impression_fields().where(F.col("ad_id").isNotNull())
                     .select(F.col("ad_id").alias("source_ad_id"),
                             F.col("_advertiser").alias("advertiser"),
@@ -311,7 +317,7 @@ class Silver:
 
     @cached_property
     def impressions(self) -> DataFrame:
-        """Attributed impressions: every pairing with ads, users, items and sessions (S14)."""
+        """Attributed impressions: every pairing with ads, users, items and sessions."""
         ads = self.ads.select(F.col("source_ad_id").alias("ad_id"), "source_ad_id", "advertiser",
                               F.col("duration_seconds").alias("ad_duration_seconds"))
         return (self._attributed_points.join(ads, "ad_id", "inner")

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions import cleanse as C
-from .plans import gold, marts, reports
+from .plans import audit, gold, marts, pipeline, reports
 from .plans.silver import Silver
 from .sources.feeds import RawFeeds, read_table
 from .sources.session import configure
+from .sources.store import TableStore, warehouse_root
 
 
 def silver(spark: SparkSession, source_dir: str) -> Silver:
@@ -273,3 +274,41 @@ def anomalous_sessions(spark, source_dir):
 
 def platform_totals(spark, source_dir):
     return reports.platform_totals(silver(spark, source_dir))
+
+
+def check_constraints(spark, source_dir):
+    return audit.check_constraints(silver(spark, source_dir))
+
+
+# ------------------------------------------------------------------ pipelines
+def _store(spark: SparkSession) -> TableStore:
+    configure(spark)
+    return TableStore(spark, warehouse_root(spark))
+
+
+def land_raw_feeds(spark, source_dir):
+    return pipeline.land_raw_feeds(spark, source_dir, _store(spark))
+
+
+def load_silver_layer(spark, source_dir):
+    store = _store(spark)
+    pipeline.land_raw_feeds(spark, source_dir, store)
+    return pipeline.load_silver_layer(spark, store)
+
+
+def load_gold_star(spark, source_dir):
+    store = _store(spark)
+    pipeline.land_raw_feeds(spark, source_dir, store)
+    pipeline.load_silver_layer(spark, store)
+    return pipeline.load_gold_star(spark, store)
+
+
+def refresh_marts(spark, source_dir):
+    store = _store(spark)
+    pipeline.land_raw_feeds(spark, source_dir, store)
+    pipeline.load_silver_layer(spark, store)
+    return pipeline.refresh_marts(spark, store)
+
+
+def build_warehouse(spark, source_dir):
+    return pipeline.build_warehouse(spark, source_dir, _store(spark))
