@@ -26,7 +26,7 @@ from ..operators.keys import assign_keys
 from ..operators.merge import upsert
 from ..sources.feeds import FEED_IDS, FEED_SCHEMAS, SIDE_SCHEMAS, RawFeeds, read_table
 from ..sources.store import TableStore
-from . import config, gold, marts
+from . import audit, config, gold, marts
 from .silver import Silver
 
 BRONZE, SILVER, GOLD, MARTS = "bronze", "silver", "gold", "marts"
@@ -253,3 +253,55 @@ def build_warehouse(spark: SparkSession, source_dir: str, store: TableStore) ->
     for r in refresh_marts(spark, store).collect():
         rows.append((MARTS, r["aggregate"], r["row_count"]))
     return _counts(spark, rows, "layer string, table_name string, row_count bigint")
+
+
+# ---------------------------------------------------------------- increments
+def ingest_batch(spark: SparkSession, store: TableStore, feeds: dict[str, DataFrame],
+                 source_dir: str | None = None) -> DataFrame:
+    """Land a batch of newly arrived raw rows, then bring Silver up to date.
+
+    Silver is re-derived from all landed rows, so log rows and impressions that
+    waited for a late user or item are matched now, and surrogate ids continue
+    from the stored key maps, so ids given earlier never change. Landing skips
+    known landing ids, so a repeated batch changes nothing.
+    """
+    land_raw_feeds(spark, source_dir or "", store, feeds=feeds)
+    return load_silver_layer(spark, store)
+
+
+def apply_snapshot_changes(spark: SparkSession, store: TableStore, before: Silver, after: Silver,
+                           first_load, changed_at, batch_id: str) -> DataFrame:
+    """Apply a newer load: merge, stamp, check, write the snapshot, append history, refresh.
+
+    History rows are written under their ``batch_id`` partition, so a retry of
+    the same batch replaces them. Returns the batch's operation log.
+    """
+    old_dim = (store.read(GOLD, "dim_users") if store.exists(GOLD, "dim_users")
+               else gold.dim_users(before))
+    old_dim = old_dim.select(*gold.dim_users(before).columns)
+    merged = audit.upsert_dim_users(old_dim, audit.latest_dim_users(after), changed_col="_changed")
+    merged = (merged.withColumn("updated_at", F.when(F.col("_changed"), F.lit(changed_at).cast("timestamp"))
+                                .otherwise(F.lit(first_load).cast("timestamp")))
+              .drop("_changed"))
+    store.publish(GOLD, "dim_users", merged, unique_key=["email"])
+    stamped = audit.stamp_updated_rows(audit.user_snapshot(before), audit.user_snapshot(after),
+                                       first_load, changed_at)
+    store.publish(SILVER, "users_snapshot", stamped, unique_key=["email"])
+    store.publish("audit", "constraint_checks", audit.check_constraints(after))
+    histories = {
+        "users": audit.change_history_users(before, after, changed_at),
+        "subscriptions": audit.change_history_subscriptions(before, after, changed_at),
+        "content": audit.change_history_content(before, after, changed_at),
+    }
+    for table, h in histories.items():
+        store.replace_partitions("audit", f"{table}_history", h.withColumn("batch_id", F.lit(batch_id)),
+                                 ["batch_id"])
+    stored = {t: store.read_partitioned("audit", f"{t}_history").where(F.col("batch_id") == batch_id)
+              for t in histories}
+    builders = [("monthly_user_activity", marts.monthly_user_activity(after, keep_exact=True)),
+                ("genre_popularity", marts.genre_popularity(after, keep_exact=True)),
+                ("ad_metrics", marts.ad_metrics(after)),
+                ("daily_metrics", marts.daily_metrics(after, keep_exact=True))]
+    for (name, key), (_, df) in zip(MART_ORDER, builders):
+        store.publish(MARTS, name, df, unique_key=key)
+    return audit.operation_log(stored)

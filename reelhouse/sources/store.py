@@ -115,6 +115,15 @@ class TableStore:
         writer.parquet(f"{self.path(layer, name)}/{version}")
 
 
+    def replace_partitions(self, layer: str, name: str, df: DataFrame, partition_by: Sequence[str]) -> None:
+        """Write ``df`` replacing exactly the partitions it holds (e.g. one batch's rows)."""
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_by).parquet(f"{self.path(layer, name)}/partitioned"))
+
+    def read_partitioned(self, layer: str, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path(layer, name)}/partitioned")
+
+
 def local_root(spark: SparkSession, prefix: str = "run-") -> str:
     """A fresh folder for a single-machine session whose checkpoint folder is unset.
 
