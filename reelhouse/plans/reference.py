@@ -40,7 +40,12 @@ def reference_sql(name: str) -> str:
     _order(name, chain)
     ctes = [f"{dep} AS (\n{_read(dep)[1]}\n)" for dep in chain[:-1]]
     body = _read(name)[1]
-    return (f"WITH {', '.join(ctes)}\n{body}" if ctes else body)
+    if not ctes:
+        return body
+    if body[:4].upper() == "WITH":
+        # The query's own common table expressions follow the shared ones.
+        return f"WITH {', '.join(ctes)},\n{body[4:].lstrip()}"
+    return f"WITH {', '.join(ctes)}\n{body}"
 
 
 def reference_queries() -> dict[str, str]:
