@@ -20,12 +20,8 @@ _TS = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$|^[0-9]{4}/[0-9]{2}/[0-9]{2}$"
 
 
-def _parts(c: Column) -> tuple[Column, Column, Column]:
-    t = trim_spaces(c)
-    date = F.regexp_extract(t, _TS, 1)
-    clock = F.regexp_extract(t, _TS, 2)
-    zone = F.regexp_extract(t, _TS, 3)
-    return t, date, F.when(clock == "", F.lit("00:00:00")).otherwise(clock), zone
+_DATE_ZONE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(Z|[+-][0-9]{2}:[0-9]{2})$"
+_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
 
 
 def is_timestamp_text(c: Column | str) -> Column:
@@ -34,16 +30,20 @@ def is_timestamp_text(c: Column | str) -> Column:
 
 
 def read_timestamp(c: Column | str) -> Column:
-    """Timestamp text -> TIMESTAMP (an instant), honouring ``Z`` and offsets; NULL if unreadable."""
-    t, date, clock, zone = _parts(col(c))
-    text = F.concat(date, F.lit(" "), clock, zone)
+    """Timestamp text -> TIMESTAMP (an instant), honouring ``Z`` and offsets; NULL if unreadable.
+
+    After the grammar check Spark's own cast reads the text; only a date with a
+    zone and no clock needs rewriting first.
+    """
+    t = trim_spaces(col(c))
+    text = F.regexp_replace(t, _DATE_ZONE, "$1 00:00:00$2")
     return F.when(t.rlike(_TS), text.try_cast("timestamp"))
 
 
 def read_wallclock(c: Column | str) -> Column:
     """Timestamp text -> TIMESTAMP_NTZ of the written date and clock, ignoring any zone."""
-    t, date, clock, _ = _parts(col(c))
-    return F.when(t.rlike(_TS), F.concat(date, F.lit(" "), clock).try_cast("timestamp_ntz"))
+    t = trim_spaces(col(c))
+    return F.when(t.rlike(_TS), F.regexp_replace(t, _ZONE, "").try_cast("timestamp_ntz"))
 
 
 def read_date(c: Column | str) -> Column:

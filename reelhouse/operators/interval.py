@@ -10,16 +10,16 @@ interval of that key, which is quadratic for a heavy user or title. Instead,
 closed intervals are exploded over the fixed-width time buckets they touch and
 joined on ``keys + bucket``, so a point only meets intervals of its own bucket.
 Intervals that are open-ended or span more than ``max_buckets`` buckets are few;
-they are joined on the keys alone with the range as a residual, which is exact
-for any length. Both paths are ordinary shuffle joins that AQE can split when a
-key is skewed.
+they share one sentinel bucket that every point also probes, with the range as
+a residual, which is exact for any length. It is one ordinary shuffle join
+that AQE can split when a key is skewed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -34,57 +34,44 @@ def attribute_points(points: DataFrame, intervals: DataFrame, keys: Sequence[str
     """Left-attribute ``points`` to ``intervals``.
 
     ``point_id`` columns identify a point row (with ``keys`` they must be
-    unique); ``interval_cols`` are carried from the matched interval and are
-    NULL for unmatched points. Output: all point columns plus ``interval_cols``;
-    one row per (point, containing interval), or one row with NULLs.
+    unique); ``interval_cols`` are carried from the matched interval (the first
+    must be non-NULL for every interval) and are NULL for unmatched points.
+    Output: all point columns plus ``interval_cols``; one row per (point,
+    containing interval), or one row with NULLs.
+
+    Plan: one shuffle join on ``keys + bucket`` with the range as a residual.
+    Short intervals sit in every bucket they touch; open or long ones sit in
+    the sentinel bucket -1, and every point probes its own bucket and -1. A
+    window over each point's (at most a few) rows then drops the NULL row of a
+    point that matched anything and keeps exactly one NULL row otherwise.
     """
     keys = list(keys)
     ivl = intervals.select(*keys, start, end, *interval_cols)
     lo, hi = _bucket(F.col(start), width_seconds), _bucket(F.col(end), width_seconds)
     bounded = F.col(end).isNotNull() & (F.col(end) >= F.col(start))
-    span = hi - lo
     # An interval that ends before it starts can contain no point: drop it.
     usable = ivl.filter(F.col(end).isNull() | (F.col(end) >= F.col(start)))
-    short = (usable.filter(bounded & (span < max_buckets))
-             .withColumn("_bucket", F.explode(F.sequence(lo, hi))))
-    long = usable.filter(~bounded | (span >= max_buckets))
+    sentinel = F.array(F.lit(-1).cast("long"))
+    spans = F.when(bounded & (hi - lo < max_buckets), F.sequence(lo, hi)).otherwise(sentinel)
+    sides = usable.withColumn("_bucket", F.explode(spans)).alias("s")
 
     can_match = F.col(point_ts).isNotNull()
     for k in keys:
         can_match = can_match & F.col(k).isNotNull()
-    pts = points.filter(can_match)
-
-    def inside(iv):
-        t = F.col(f"p.{point_ts}")
-        return (iv[start] <= t) & (iv[end].isNull() | (t <= iv[end]))
-
-    sb = short.alias("s")
-    hits_short = (pts.withColumn("_bucket", _bucket(F.col(point_ts), width_seconds)).alias("p")
-                  .join(sb, [F.col(f"p.{k}") == F.col(f"s.{k}") for k in keys]
-                        + [F.col("p._bucket") == F.col("s._bucket")], "inner")
-                  .filter(inside(sb))
-                  .select(*[F.col(f"p.{c}") for c in points.columns],
-                          *[F.col(f"s.{c}") for c in interval_cols]))
-    lb = long.alias("l")
-    hits_long = (pts.alias("p")
-                 .join(lb, [F.col(f"p.{k}") == F.col(f"l.{k}") for k in keys], "inner")
-                 .filter(inside(lb))
-                 .select(*[F.col(f"p.{c}") for c in points.columns],
-                         *[F.col(f"l.{c}") for c in interval_cols]))
-    hits = hits_short.unionByName(hits_long)
-    id_cols = list(point_id) + keys
-    missed = _null_safe_anti(points, hits.select(*id_cols), id_cols)
-    types = {f.name: f.dataType for f in intervals.schema.fields}
-    missed = missed.select(*points.columns,
-                           *[F.lit(None).cast(types[c]).alias(c) for c in interval_cols])
-    return hits.unionByName(missed)
-
-
-def _null_safe_anti(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """``left_anti`` that treats NULLs in the id columns as equal values."""
-    r = right.alias("r")
-    cond = None
-    for c in cols:
-        e = F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}"))
-        cond = e if cond is None else cond & e
-    return left.alias("l").join(r, cond, "left_anti")
+    # A point probes its own bucket and the sentinel; one that cannot match
+    # probes a bucket no interval has, so it keeps exactly one NULL row.
+    own = _bucket(F.col(point_ts), width_seconds)
+    probe = F.when(can_match, F.array(own, F.lit(-1).cast("long"))).otherwise(F.array(F.lit(-2).cast("long")))
+    probes = points.withColumn("_bucket", F.explode(probe)).alias("p")
+    t = F.col(f"p.{point_ts}")
+    cond = [F.col(f"p.{k}") == F.col(f"s.{k}") for k in keys] + [F.col("p._bucket") == F.col("s._bucket")]
+    cond.append((F.col(f"s.{start}") <= t) & (F.col(f"s.{end}").isNull() | (t <= F.col(f"s.{end}"))))
+    joined = probes.join(sides, cond, "left").select(
+        *[F.col(f"p.{c}") for c in points.columns], F.col("p._bucket").alias("_probe"),
+        *[F.col(f"s.{c}") for c in interval_cols])
+    marker = interval_cols[0]
+    hits = F.count(F.col(marker)).over(Window.partitionBy(*point_id, *keys))
+    kept = (joined.withColumn("_hits", hits)
+            .where(F.col(marker).isNotNull() | ((F.col("_hits") == 0) & (F.col("_probe") != -1)))
+            .drop("_hits", "_probe"))
+    return kept

@@ -192,14 +192,7 @@ class Silver:
         start = read_timestamp("timestamp_inicio")
         end = read_timestamp("timestamp_fin")
         pct, _ = cleanse.watched_percentage("tiempo_visto_pct")
-        paired = (logs.select("raw_log_id", "user_id", "content_id", "timestamp_inicio",
-                              "timestamp_fin", "dispositivo", "tiempo_visto_pct")
-                  .join(users, "user_id", "inner")
-                  .join(items, "content_id", "inner"))
-        return paired.select(
-            "raw_log_id", "email", "raw_catalog_id",
-            F.col("user_id").alias("source_user_id"),
-            F.col("content_id").alias("source_content_id"),
+        typed = F.struct(
             trim_spaces("dispositivo").alias("device_type"),
             start.alias("start_ts"), end.alias("end_ts"),
             F.when(F.col("timestamp_fin").isNotNull(),
@@ -210,6 +203,15 @@ class Silver:
              .when(F.col("timestamp_fin").isNotNull() & end.isNull(), F.lit("bad_end_ts"))
              .when(F.abs(pct) >= 1000, F.lit("pct_out_of_range"))
              .alias("_reject"))
+        # Each row is typed once, inside a generator: filters on the typed
+        # columns cannot be inlined below it, so no text is parsed twice.
+        rows = logs.select("raw_log_id", "user_id", "content_id", F.inline(F.array(typed)))
+        paired = rows.join(users, "user_id", "inner").join(items, "content_id", "inner")
+        return paired.select(
+            "raw_log_id", "email", "raw_catalog_id",
+            F.col("user_id").alias("source_user_id"),
+            F.col("content_id").alias("source_content_id"),
+            "device_type", "start_ts", "end_ts", "duration_seconds", "_pct", "_reject")
 
     def sessions_from(self, logs: DataFrame) -> DataFrame:
         """Sessions of the given log rows (used by incremental and streaming loads)."""

@@ -76,6 +76,20 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ALL_SCHEMAS[name]).parquet(table_path(source_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    A small file written as one row group scans as a single task, and every
+    row-level step after it (parsing, cleansing, broadcast joins) would run on
+    one core. Inputs that already come in enough splits, as large inputs do,
+    are returned unchanged, so this adds no shuffle at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 @dataclass(frozen=True)
 class RawFeeds:
     """The raw inputs of the warehouse, as DataFrames."""
@@ -92,11 +106,11 @@ class RawFeeds:
     @staticmethod
     def read(spark: SparkSession, source_dir: str, with_playlists: bool = True) -> "RawFeeds":
         return RawFeeds(
-            registrations=read_table(spark, source_dir, "user_registrations"),
-            catalog=read_table(spark, source_dir, "raw_catalog_data"),
-            logs=read_table(spark, source_dir, "raw_streaming_logs"),
-            impressions=read_table(spark, source_dir, "raw_ad_impressions"),
-            subscriptions=read_table(spark, source_dir, "raw_subscription_data"),
+            registrations=spread(read_table(spark, source_dir, "user_registrations")),
+            catalog=spread(read_table(spark, source_dir, "raw_catalog_data")),
+            logs=spread(read_table(spark, source_dir, "raw_streaming_logs")),
+            impressions=spread(read_table(spark, source_dir, "raw_ad_impressions")),
+            subscriptions=spread(read_table(spark, source_dir, "raw_subscription_data")),
             countries=read_table(spark, source_dir, "country_lookup"),
             playlists=read_table(spark, source_dir, "playlists") if with_playlists else None,
             playlist_items=read_table(spark, source_dir, "playlist_items") if with_playlists else None,

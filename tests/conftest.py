@@ -36,3 +36,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return data_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
