@@ -74,6 +74,10 @@ DIMENSION_UPDATES = {
     "dim_genres": ["parent_genre_name", "genre_hierarchy"],
 }
 GOLD_FACTS = ["fact_user_activity", "fact_content_popularity", "fact_ad_performance"]
+#: Leading grain columns of each fact after the date, used to lay out its files.
+FACT_GRAIN = {"fact_user_activity": ["email", "raw_catalog_id"],
+              "fact_content_popularity": ["raw_catalog_id"],
+              "fact_ad_performance": ["source_ad_id", "raw_catalog_id"]}
 MART_ORDER = [
     ("monthly_user_activity", ["email", "activity_month"]),
     ("genre_popularity", ["genre_name", "content_type"]),
@@ -215,7 +219,11 @@ def load_gold_star(spark: SparkSession, store: TableStore) -> DataFrame:
         "fact_ad_performance": gold.fact_ad_performance(s),
     }
     for name, df in facts.items():
-        written = store.publish(GOLD, name, df, partition_by=["activity_date"])
+        # Contiguous date ranges per task: few files per date folder, and the
+        # second sort key lets a heavy day spread over several tasks.
+        grain = FACT_GRAIN[name]
+        laid_out = df.repartitionByRange("activity_date", *grain)
+        written = store.publish(GOLD, name, laid_out, partition_by=["activity_date"])
         report.append((name, written.count()))
     return _counts(spark, report, "table_name string, row_count bigint")
 

@@ -1,8 +1,8 @@
 """A versioned Parquet table store for the warehouse layers.
 
 Each table lives under ``<root>/<layer>/<name>/``. A publish writes a complete
-new version to a fresh folder and then appends a pointer record naming it;
-readers resolve the newest pointer, so they see the previous or the new
+new version to a fresh folder and then adds a pointer (an empty marker file
+named after the version); readers resolve the newest pointer, so they see the previous or the new
 version, never a mix, and a failed write leaves the current version intact.
 Appends (the raw layer, change history) go into one fixed folder per table
 through Spark's commit protocol. The store never deletes: resetting a table
@@ -32,26 +32,34 @@ class TableStore:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def _exists(self, path: str) -> bool:
+    def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+    def _exists(self, path: str) -> bool:
+        fs, hpath = self._fs(path)
         return bool(fs.exists(hpath))
 
     def current_version(self, layer: str, name: str) -> str | None:
-        """Folder name of the table's current version, or None for a table never written."""
-        ptr = f"{self.path(layer, name)}/{_POINTERS}"
-        if not self._exists(ptr):
+        """Folder name of the table's current version, or None for a table never written.
+
+        Pointers are empty marker files named after the version they point to;
+        resolving one is a directory listing on the driver, not a Spark job.
+        """
+        fs, hpath = self._fs(f"{self.path(layer, name)}/{_POINTERS}")
+        if not fs.exists(hpath):
             return None
-        row = self.spark.read.text(ptr).agg(F.max("value")).first()
-        return row[0] if row else None
+        names = [st.getPath().getName() for st in fs.listStatus(hpath)]
+        names = [n for n in names if not n.startswith((".", "_"))]
+        return max(names) if names else None
 
     def exists(self, layer: str, name: str) -> bool:
         return self.current_version(layer, name) is not None
 
     def _point(self, layer: str, name: str, version: str) -> None:
-        (self.spark.createDataFrame([(version,)], "value string").coalesce(1)
-         .write.mode("append").text(f"{self.path(layer, name)}/{_POINTERS}"))
+        fs, hpath = self._fs(f"{self.path(layer, name)}/{_POINTERS}/{version}")
+        fs.create(hpath, False).close()
 
     @staticmethod
     def _new_version(kind: str) -> str:
