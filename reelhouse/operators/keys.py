@@ -46,12 +46,11 @@ def assign_keys(rows: DataFrame, key: str, id_col: str, start: int,
     if existing is not None:
         known = existing.select(key, id_col)
         new = keys.join(known.select(key), key, "left_anti")
-        base = known.agg(F.max(id_col).alias("_max")).select(
-            F.coalesce(F.col("_max"), F.lit(start - 1)).alias("_base"))
+        base = F.coalesce(known.select(F.max(id_col)).scalar(), F.lit(start - 1)).cast("long")
     else:
         known = None
         new = keys
-        base = rows.sparkSession.range(1).select(F.lit(start - 1).cast("long").alias("_base"))
+        base = F.lit(start - 1).cast("long")
     numbered = _number_in_order(new, key, id_col, base, partitions)
     if known is None:
         return numbered
@@ -59,7 +58,7 @@ def assign_keys(rows: DataFrame, key: str, id_col: str, start: int,
     return kept.unionByName(numbered)
 
 
-def _number_in_order(new: DataFrame, key: str, id_col: str, base: DataFrame,
+def _number_in_order(new: DataFrame, key: str, id_col: str, base,
                      partitions: int | None) -> DataFrame:
     """Number the distinct ``key`` values of ``new`` as ``base + rank`` (1-based, ascending)."""
     spark = new.sparkSession
@@ -82,7 +81,5 @@ def _number_in_order(new: DataFrame, key: str, id_col: str, base: DataFrame,
     return (keyed
             .withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(key)))
             .join(F.broadcast(offsets), "_bucket")
-            .withColumn("_k", F.lit(0))
-            .join(F.broadcast(base.withColumn("_k", F.lit(0))), "_k")
-            .select(key, (F.col("_base") + F.col("_off") + F.col("_rn")).cast("long").alias(id_col),
+            .select(key, (base + F.col("_off") + F.col("_rn")).cast("long").alias(id_col),
                     F.lit(True).alias("is_new")))

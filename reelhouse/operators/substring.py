@@ -60,12 +60,9 @@ def names_found_in(names: DataFrame, name_col: str, texts: DataFrame, text_col:
                      .filter(F.like(F.col("text"), pattern))
                      .select("name").distinct())
 
-    longest = t.agg(F.max(F.length("text")).alias("max_len")).withColumn("_k", F.lit(0))
-    found_wild = (wild_only.withColumn("_k", F.lit(0))
-                  .join(F.broadcast(longest), "_k", "inner")
-                  .filter(F.coalesce(F.col("max_len"), F.lit(-1))
-                          >= F.length(F.col("name")) - F.length(F.replace(F.col("name"), F.lit("_"), F.lit(""))))
-                  .select("name"))
+    longest = t.select(F.max(F.length("text"))).scalar()
+    underscores = F.length(F.col("name")) - F.length(F.replace(F.col("name"), F.lit("_"), F.lit("")))
+    found_wild = wild_only.where(F.coalesce(longest, F.lit(-1)) >= underscores).select("name")
     found = found_blocked.unionByName(found_wild).withColumn("found", F.lit(True))
     return (n.join(found, "name", "left")
             .select(F.col("name").alias(name_col), F.coalesce(F.col("found"), F.lit(False)).alias("found")))

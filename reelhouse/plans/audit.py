@@ -1,6 +1,6 @@
 """Audit and data quality: change history, stamps, operation log, constraint checks.
 
-Row-level triggers are replaced by set-based snapshot diffs: given the Silver
+Row-level change capture is done with set-based snapshot diffs: given the Silver
 state of an earlier and a later load, :func:`change_history` emits one row per
 changed key with before and after JSON images. Only net changes are visible
 this way (an update that changes nothing leaves no row), which is what a

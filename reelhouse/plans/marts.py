@@ -7,7 +7,7 @@ aggregates (``monthly_user_activity``, ``genre_popularity``, ``ad_metrics``,
 
 Events are aggregated to the grain of their dimension *before* joining it, so
 every shuffle carries pre-reduced rows and no join multiplies event rows.
-Two measures deliberately keep a historical inflation (documented per column)
+Some measures deliberately keep a long-standing inflation (documented per column)
 and are shown beside the exact one.
 """
 
@@ -53,7 +53,7 @@ def user_profile(s: Silver, keep_exact: bool = False) -> DataFrame:
     """Every user with country, plan, active subscription dates and playback totals.
 
     ``total_watch_time_minutes`` multiplies the true minutes by the number of
-    active subscription rows sharing those dates, as the historical view did;
+    active subscription rows sharing those dates, kept for comparability with earlier reports;
     ``true_watch_time_minutes`` is the exact value.
     """
     active = (s.subscriptions.where(F.col("payment_status") == "active")
@@ -84,7 +84,7 @@ def user_profile(s: Silver, keep_exact: bool = False) -> DataFrame:
 def content_summary(s: Silver, keep_exact: bool = False) -> DataFrame:
     """Every item with genres, artists and playback popularity.
 
-    ``total_watch_time_minutes`` reproduces the historical fan-out: true
+    ``total_watch_time_minutes`` keeps the fan-out of earlier reports: true
     minutes x max(1, genre rows) x max(1, artist rows) of the item.
     """
     genres = s.content_genres.groupBy("raw_catalog_id").agg(
@@ -173,7 +173,7 @@ def campaign_summary(s: Silver) -> DataFrame:
     """Per campaign: ads, impressions, clicks, CTR, reach and ad time.
 
     ``total_ad_time_seconds`` adds, once, the length of each of the campaign's
-    ads that has no impression row (the historical definition);
+    ads that has no impression row (the long-standing definition);
     ``served_ad_time_seconds`` counts impression rows only.
     """
     ad_key = ["source_ad_id", "advertiser", "ad_duration_seconds"]

@@ -312,3 +312,21 @@ def refresh_marts(spark, source_dir):
 
 def build_warehouse(spark, source_dir):
     return pipeline.build_warehouse(spark, source_dir, _store(spark))
+
+
+def cleansing_quality(spark, source_dir):
+    """Per cleansed field: how many raw values read ``ok``, ``blank`` or ``invalid``."""
+    fields = [
+        ("raw_catalog_data", "duracion", C.duration_minutes),
+        ("raw_streaming_logs", "tiempo_visto_pct", C.watched_percentage),
+        ("raw_ad_impressions", "clicked", C.click_flag),
+        ("raw_subscription_data", "payment_amount", C.payment_amount),
+    ]
+    out = None
+    for table, column, rule in fields:
+        _, status = rule(column)
+        part = (read_table(spark, source_dir, table)
+                .groupBy(status.alias("status")).agg(F.count("*").alias("rows"))
+                .select(F.lit(table).alias("source_table"), F.lit(column).alias("field"), "status", "rows"))
+        out = part if out is None else out.unionByName(part)
+    return out
