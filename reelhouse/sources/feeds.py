@@ -84,10 +84,12 @@ def spread(df: DataFrame) -> DataFrame:
     one core. Inputs that already come in enough splits, as large inputs do,
     are returned unchanged, so this adds no shuffle at scale.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect): leave the input as it is
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 @dataclass(frozen=True)
