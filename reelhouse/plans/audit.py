@@ -153,31 +153,50 @@ def check_constraints(s: Silver, start: dt.date = config.CALENDAR_START,
                       .select(F.lower(F.trim("email")).alias("e"), "user_id").distinct()
                       .groupBy("e").count().where(F.col("count") >= 2))
     id_many_users = s.users.groupBy("source_user_id").count().where(F.col("count") >= 2)
-    known_users = s.users.select(F.col("source_user_id").alias("user_id")).distinct()
-    known_items = s.content.select(F.col("source_content_id").alias("content_id")).distinct()
-    log_unknown_user = raw.logs.where(F.col("user_id").isNotNull()).join(known_users, "user_id", "left_anti")
-    log_unknown_content = (raw.logs.where(F.col("content_id").isNotNull())
-                           .join(known_items, "content_id", "left_anti"))
+    known_users = (s.users.select(F.col("source_user_id").alias("user_id")).distinct()
+                   .withColumn("_known_user", F.lit(True)))
+    known_items = (s.content.select(F.col("source_content_id").alias("content_id")).distinct()
+                   .withColumn("_known_item", F.lit(True)))
+    # One pass over the playback feed for both of its checks.
+    log_checks = (raw.logs.select("user_id", "content_id")
+                  .join(known_users, "user_id", "left").join(known_items, "content_id", "left")
+                  .agg(F.count_if(F.col("user_id").isNotNull() & F.col("_known_user").isNull()).alias("u"),
+                       F.count_if(F.col("content_id").isNotNull() & F.col("_known_item").isNull()).alias("c")))
     sub_unknown_user = (raw.subscriptions.where(F.col("user_id").isNotNull())
                         .join(known_users, "user_id", "left_anti"))
     outside = lambda c: (F.to_date(c) < F.lit(start)) | (F.to_date(c) > F.lit(end))
     session_outside = s.sessions.where(outside("start_ts"))
-    impression_outside = s.impressions.where(outside("impression_ts"))
-    many_sessions = (s.impressions.where(F.col("session_raw_log_id").isNotNull())
-                     .select("raw_impression_id", "session_raw_log_id", "email", "raw_catalog_id").distinct()
-                     .groupBy("raw_impression_id").count().where(F.col("count") >= 2))
-    orphan_items = raw.playlist_items.join(raw.playlists.select("playlist_id"), "playlist_id", "left_anti")
-    unknown_item = raw.playlist_items.join(known_items, "content_id", "left_anti")
-    checks = [
-        ("email_many_ids", email_many_ids), ("id_many_users", id_many_users),
-        ("log_unknown_user", log_unknown_user), ("log_unknown_content", log_unknown_content),
-        ("sub_unknown_user", sub_unknown_user), ("session_outside_calendar", session_outside),
-        ("impression_outside_calendar", impression_outside), ("impression_many_sessions", many_sessions),
-        ("item_orphan_playlist", orphan_items), ("item_unknown_content", unknown_item),
-        ("rejected_rows", s.rejects),
+    # One pass over the attributed impressions: rows outside the calendar, and
+    # raw impressions attributed to two or more distinct sessions.
+    session = F.when(F.col("session_raw_log_id").isNotNull(),
+                     F.struct("session_raw_log_id", "email", "raw_catalog_id"))
+    imp_checks = (s.impressions.groupBy("raw_impression_id")
+                  .agg(F.count_if(outside("impression_ts")).alias("o"),
+                       F.count_distinct(session).alias("k"))
+                  .agg(F.coalesce(F.sum("o"), F.lit(0)).alias("o"), F.count_if(F.col("k") >= 2).alias("m")))
+    playlist_ids = raw.playlists.select("playlist_id").distinct().withColumn("_known_list", F.lit(True))
+    item_checks = (raw.playlist_items.select("playlist_id", "content_id")
+                   .join(playlist_ids, "playlist_id", "left").join(known_items, "content_id", "left")
+                   .agg(F.count_if(F.col("_known_list").isNull()).alias("p"),
+                        F.count_if(F.col("_known_item").isNull()).alias("i")))
+
+    def count_of(name: str, df: DataFrame) -> DataFrame:
+        return df.agg(F.count("*").alias("violations")).select(F.lit(name).alias("check_name"), "violations")
+
+    def pair(df: DataFrame, first: tuple[str, str], second: tuple[str, str]) -> DataFrame:
+        return df.select(F.expr(f"stack(2, '{first[0]}', {first[1]}, '{second[0]}', {second[1]})"
+                                " AS (check_name, violations)"))
+
+    parts = [
+        count_of("email_many_ids", email_many_ids), count_of("id_many_users", id_many_users),
+        pair(log_checks, ("log_unknown_user", "u"), ("log_unknown_content", "c")),
+        count_of("sub_unknown_user", sub_unknown_user),
+        count_of("session_outside_calendar", session_outside),
+        pair(imp_checks, ("impression_outside_calendar", "o"), ("impression_many_sessions", "m")),
+        pair(item_checks, ("item_orphan_playlist", "p"), ("item_unknown_content", "i")),
+        count_of("rejected_rows", s.rejects),
     ]
-    out = None
-    for name, df in checks:
-        row = df.agg(F.count("*").alias("violations")).select(F.lit(name).alias("check_name"), "violations")
-        out = row if out is None else out.unionByName(row)
-    return out
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.select("check_name", F.col("violations").cast("long").alias("violations"))
