@@ -61,6 +61,12 @@ SURROGATE_IDS = {
                            "session_raw_log_id"), {"ignoreNullFields": "false"}))),
 }
 
+#: Event tables stored partitioned by UTC date: table -> (date column, time column, layout key).
+EVENT_DATES = {
+    "streaming_sessions": ("start_date", "start_ts", "raw_log_id"),
+    "ad_impressions": ("impression_date", "impression_ts", "raw_impression_id"),
+}
+
 GOLD_DIMENSIONS = {
     "dim_date": ["full_date"], "dim_time_of_day": ["hour"], "dim_users": ["email"],
     "dim_content": ["raw_catalog_id"], "dim_devices": ["device_type"], "dim_genres": ["genre_name"],
@@ -177,7 +183,16 @@ def load_silver_layer(spark: SparkSession, store: TableStore, plans: dict | None
         df = getattr(s, attr)
         if table in SURROGATE_IDS:
             df = _with_ids(store, table, df)
-        written = store.publish(SILVER, table, df, unique_key=key or ())
+        partition_by = ()
+        if table in EVENT_DATES:
+            # Events are stored by their UTC date so daily jobs and reloads of
+            # late rows read only the dates they need; files are laid out in
+            # contiguous date ranges, and the landing id splits a heavy day.
+            date_col, ts_col, order_col = EVENT_DATES[table]
+            df = (df.withColumn(date_col, F.to_date(ts_col))
+                  .repartitionByRange(date_col, order_col))
+            partition_by = (date_col,)
+        written = store.publish(SILVER, table, df, partition_by=partition_by, unique_key=key or ())
         report.append((table, written.count()))
     store.publish(SILVER, "rejects", s.rejects, unique_key=["source_table", "raw_row_id"])
     return _counts(spark, report, "table_name string, row_count bigint")
