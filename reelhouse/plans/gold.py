@@ -108,18 +108,25 @@ def dim_genres(s: Silver) -> DataFrame:
                      .otherwise(F.col("c.genre_name")).alias("genre_hierarchy")))
 
 
-def _in_calendar(ts_col: str, start: dt.date, end: dt.date):
-    d = F.to_date(F.col(ts_col))
-    return (d >= F.lit(start)) & (d <= F.lit(end))
+def event_date(df: DataFrame, ts_col: str, date_col: str):
+    """The UTC date of an event: the stored date partition column when present.
+
+    Filtering on the partition column lets the scan skip whole date folders.
+    """
+    return F.col(date_col) if date_col in df.columns else F.to_date(F.col(ts_col))
+
+
+def _in_calendar(day, start: dt.date, end: dt.date):
+    return (day >= F.lit(start)) & (day <= F.lit(end))
 
 
 def fact_user_activity(s: Silver, start: dt.date = config.CALENDAR_START,
                        end: dt.date = config.CALENDAR_END) -> DataFrame:
     """Sessions at (user, item, device, date, hour) grain."""
     secs = F.sum("duration_seconds")
-    return (s.sessions.where(_in_calendar("start_ts", start, end))
-            .groupBy("email", "raw_catalog_id", "device_type",
-                     F.to_date("start_ts").alias("activity_date"),
+    day = event_date(s.sessions, "start_ts", "start_date")
+    return (s.sessions.where(_in_calendar(day, start, end))
+            .groupBy("email", "raw_catalog_id", "device_type", day.alias("activity_date"),
                      F.hour("start_ts").alias("hour"))
             .agg(F.count("*").alias("total_sessions"),
                  secs.cast("decimal(18,2)").alias("total_duration_seconds"),
@@ -131,8 +138,9 @@ def fact_user_activity(s: Silver, start: dt.date = config.CALENDAR_START,
 def fact_content_popularity(s: Silver, start: dt.date = config.CALENDAR_START,
                             end: dt.date = config.CALENDAR_END) -> DataFrame:
     """Sessions at (item, genre, date) grain; a session counts once per genre of its item."""
-    per_day = (s.sessions.where(_in_calendar("start_ts", start, end))
-               .groupBy("raw_catalog_id", F.to_date("start_ts").alias("activity_date"))
+    day = event_date(s.sessions, "start_ts", "start_date")
+    per_day = (s.sessions.where(_in_calendar(day, start, end))
+               .groupBy("raw_catalog_id", day.alias("activity_date"))
                .agg(F.count("*").alias("total_views"),
                     F.countDistinct("email").alias("unique_users"),
                     F.sum("duration_seconds").alias("_secs"),
@@ -150,9 +158,10 @@ def fact_ad_performance(s: Silver, start: dt.date = config.CALENDAR_START,
                         end: dt.date = config.CALENDAR_END) -> DataFrame:
     """Attributed impressions at (ad, item, date) grain; every attributed row counts."""
     campaigns = s.ad_campaigns.select("advertiser", "campaign_name")
-    facts = (s.impressions.where(_in_calendar("impression_ts", start, end))
+    day = event_date(s.impressions, "impression_ts", "impression_date")
+    facts = (s.impressions.where(_in_calendar(day, start, end))
              .groupBy("source_ad_id", "advertiser", "ad_duration_seconds", "raw_catalog_id",
-                      F.to_date("impression_ts").alias("activity_date"))
+                      day.alias("activity_date"))
              .agg(F.count("*").alias("total_impressions"),
                   F.count_if(F.col("clicked")).alias("total_clicks"),
                   F.sum("ad_duration_seconds").cast("decimal(18,2)").alias("total_ad_time_seconds"),
