@@ -56,3 +56,11 @@ def seconds_between(start_ntz: Column, end_ntz: Column) -> Column:
     """Exact seconds from one wall-clock reading to another, as DECIMAL(18,2), rounded."""
     micros = F.unix_micros(end_ntz.cast("timestamp")) - F.unix_micros(start_ntz.cast("timestamp"))
     return F.round(micros.cast("decimal(20,0)") / F.lit(1_000_000), 2).cast("decimal(18,2)")
+
+
+def event_date(df, ts_col: str, date_col: str) -> Column:
+    """The UTC date of an event: the stored date partition column when present.
+
+    Filtering or grouping on the partition column lets a scan skip whole date folders.
+    """
+    return F.col(date_col) if date_col in df.columns else F.to_date(F.col(ts_col))

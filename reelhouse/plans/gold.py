@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.measures import div_round, mean2, ratio_pct
+from ..functions.parse import event_date
 from ..functions.text import sorted_join
 from . import config
 from .silver import Silver
@@ -108,14 +109,6 @@ def dim_genres(s: Silver) -> DataFrame:
                      .otherwise(F.col("c.genre_name")).alias("genre_hierarchy")))
 
 
-def event_date(df: DataFrame, ts_col: str, date_col: str):
-    """The UTC date of an event: the stored date partition column when present.
-
-    Filtering on the partition column lets the scan skip whole date folders.
-    """
-    return F.col(date_col) if date_col in df.columns else F.to_date(F.col(ts_col))
-
-
 def _in_calendar(day, start: dt.date, end: dt.date):
     return (day >= F.lit(start)) & (day <= F.lit(end))
 

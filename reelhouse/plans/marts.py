@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.measures import as_double_div, div_round, mean2, ratio_pct
+from ..functions.parse import event_date
 from ..functions.text import sorted_join
 from ..operators.joins import join_null_safe
 from . import config
@@ -276,7 +277,7 @@ def ad_metrics(s: Silver) -> DataFrame:
 def daily_metrics_from(sessions: DataFrame, impressions: DataFrame, keep_exact: bool = False) -> DataFrame:
     """Per UTC session date: users, sessions, titles, hours, completion, ad figures."""
     completed = F.col("watched_pct") >= config.COMPLETED_PCT
-    daily = (sessions.withColumn("metric_date", F.to_date("start_ts"))
+    daily = (sessions.withColumn("metric_date", event_date(sessions, "start_ts", "start_date"))
              .groupBy("metric_date")
              .agg(F.countDistinct("email").alias("daily_active_users"),
                   F.count("*").alias("total_sessions"),
@@ -285,7 +286,7 @@ def daily_metrics_from(sessions: DataFrame, impressions: DataFrame, keep_exact:
                   mean2("watched_pct").alias("avg_completion_rate"),
                   F.count_if(completed).alias("completed_sessions"),
                   F.sum("duration_seconds").alias("_secs")))
-    ads = (impressions.withColumn("metric_date", F.to_date("impression_ts"))
+    ads = (impressions.withColumn("metric_date", event_date(impressions, "impression_ts", "impression_date"))
            .groupBy("metric_date")
            .agg(F.count("*").alias("total_ad_impressions"),
                 F.count_if(F.col("clicked")).alias("total_ad_clicks")))
