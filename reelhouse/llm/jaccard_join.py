@@ -12,6 +12,9 @@ between sets save most of the comparisons that the lists would ask for:
 * The sets of lists that still span several components are compared across
   components. Lists are sorted by size and cut into blocks; where the positions
   and sizes of two blocks leave no room for the needed overlap, both are skipped.
+
+The number of lists that two sets share bounds their overlap, and only pairs that
+can still be similar have their whole sets compared.
 """
 
 from __future__ import annotations
@@ -48,19 +51,19 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
     return np.unique(out.view(np.int64))
 
 
-def frequent_shingles(documents: DataFrame, width: int, most: int = 200_000) -> np.ndarray:
+def frequent_shingles(documents: DataFrame, width: int, most: int = 500_000) -> np.ndarray:
     """Sorted hashes of the most frequent n-grams.
 
     They only decide the order of the index, so any table gives the same links;
     its size is fixed. Each task counts its own documents and reports n-grams it
-    met at least three times.
+    met more than once.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size = [], 0
 
         def report() -> pd.DataFrame:
             found, n = np.unique(np.concatenate(held), return_counts=True)
-            return pd.DataFrame({"shingle": found[n > 2], "n": n[n > 2]})
+            return pd.DataFrame({"shingle": found[n > 1], "n": n[n > 1]})
 
         for batch in batches:
             held += [shingle_set(t, width) for t in batch["text"]]
@@ -76,6 +79,21 @@ def frequent_shingles(documents: DataFrame, width: int, most: int = 200_000) ->
     return np.sort(rows["shingle"].to_numpy(np.int64))
 
 
+def least_overlap(n, m, percent: int):
+    """Common n-grams that sets of sizes n and m need; also for arrays."""
+    return (percent * (n + m) + 99 + percent) // (100 + percent)
+
+
+def least_lists(n, m, larger, percent: int):
+    """Lists that two similar sets share at least.
+
+    A common n-gram is either among the first of both sets or beyond the first
+    ones of the set whose first ones end earlier, of which there are fewer than
+    ``percent`` % of that set's size.
+    """
+    return least_overlap(n, m, percent) - (percent * larger + 99) // 100 + 1
+
+
 def index_sets(documents: DataFrame, width: int, percent: int) -> DataFrame:
     """(doc_id, n, digest, first): set size, a 128-bit hash of the set, and its first n-grams in the global order."""
     frequent = frequent_shingles(documents, width)
@@ -99,7 +117,7 @@ def index_sets(documents: DataFrame, width: int, percent: int) -> DataFrame:
 
 def similar(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
-    pairs = stored(pairs.distinct(), "candidate-pairs")
+    pairs = stored(pairs, "candidate-pairs")
     nodes = stored(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "candidate-documents")
 
     @F.pandas_udf("binary")
@@ -125,9 +143,7 @@ def cross_pairs(lists: DataFrame, percent: int, block: int = 512) -> DataFrame:
 
     ``lists`` has shingle, doc_id, n, at and component.
     """
-    need = lambda n, m: -(-percent * (n + m) // (100 + percent))
-
-    def of_list(doc: np.ndarray, n: np.ndarray, at: np.ndarray, comp: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def of_list(doc: np.ndarray, n: np.ndarray, at: np.ndarray, comp: np.ndarray) -> Iterator[tuple]:
         left = n - at  # n-grams from the shared one on
         for i in range(0, len(doc), block):
             I = slice(i, i + block)
@@ -135,13 +151,15 @@ def cross_pairs(lists: DataFrame, percent: int, block: int = 512) -> DataFrame:
                 J = slice(j, j + block)
                 if 100 * n[I][-1] < percent * n[J][0]:
                     break  # sorted by size: later blocks are larger still
-                if min(left[I].max(), left[J].max()) < need(n[I][0], n[J][0]):
+                if min(at[I].max(), at[J].max()) + min(left[I].max(), left[J].max()) < least_overlap(n[I][0], n[J][0], percent):
                     continue
+                room = np.minimum(at[I, None], at[None, J]) + np.minimum(left[I, None], left[None, J])
                 fits = ((comp[I, None] != comp[None, J]) & (100 * n[I, None] >= percent * n[None, J])
-                        & (np.minimum(left[I, None], left[None, J]) >= need(n[I, None], n[None, J])))
+                        & (room >= least_overlap(n[I, None], n[None, J], percent)))
                 x, y = np.nonzero(np.triu(fits, 1) if i == j else fits)
                 if len(x):
-                    yield doc[I][x], doc[J][y]
+                    x, y = x + i, y + j
+                    yield np.minimum(doc[x], doc[y]), np.maximum(doc[x], doc[y]), least_lists(n[x], n[y], n[y], percent)
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
@@ -157,19 +175,21 @@ def cross_pairs(lists: DataFrame, percent: int, block: int = 512) -> DataFrame:
         shingle, doc, n, at, comp = (rows[c].to_numpy() for c in ("shingle", "doc_id", "n", "at", "component"))
         cuts = np.flatnonzero(np.diff(shingle)) + 1
         found, size = [], 0
+        frame = lambda: pd.DataFrame(dict(zip(("a", "b", "least"), map(np.concatenate, zip(*found)))))
         for a, b in zip([0, *cuts], [*cuts, len(rows)]):
-            for x, y in of_list(doc[a:b], n[a:b], at[a:b], comp[a:b]):
-                found.append((np.minimum(x, y), np.maximum(x, y)))
-                size += len(x)
+            for part in of_list(doc[a:b], n[a:b], at[a:b], comp[a:b]):
+                found.append(part)
+                size += len(part[0])
                 if size > 200_000:
-                    yield pd.DataFrame({"a": np.concatenate([x for x, _ in found]), "b": np.concatenate([y for _, y in found])}).drop_duplicates()
+                    yield frame()
                     found, size = [], 0
         if found:
-            yield pd.DataFrame({"a": np.concatenate([x for x, _ in found]), "b": np.concatenate([y for _, y in found])}).drop_duplicates()
+            yield frame()
 
     spans = lists.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi").select("shingle")
-    return (lists.join(spans, "shingle").select("shingle", "doc_id", "n", "at", "component")
-            .repartition("shingle").sortWithinPartitions("shingle", "n", "doc_id").mapInPandas(pairs, "a long, b long"))
+    met = (lists.join(spans, "shingle").select("shingle", "doc_id", "n", "at", "component")
+           .repartition("shingle").sortWithinPartitions("shingle", "n", "doc_id").mapInPandas(pairs, "a long, b long, least long"))
+    return met.groupBy("a", "b").agg(F.count("*").alias("lists"), F.max("least").alias("least")).where("lists >= least").select("a", "b")
 
 
 def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -189,9 +209,15 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     of_list = Window.partitionBy("shingle")
     lists = stored(
         sets.join(copies, "doc_id", "left_anti").select("doc_id", "n", F.posexplode("first").alias("at", "shingle"))
-        .withColumns({"leader": F.min("doc_id").over(of_list), "last": F.max("doc_id").over(of_list)})
-        .where("leader <> last").drop("last"), "index-lists")
-    led = similar(lists.where("leader <> doc_id").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")), documents, width, percent)
+        .withColumns({"leader": F.min(F.struct("doc_id", "n")).over(of_list), "last": F.max("doc_id").over(of_list)})
+        .where("leader.doc_id <> last").drop("last"), "index-lists")
+    n, m = F.col("leader.n"), F.col("n")
+    whole = lambda c: F.floor(c).cast("long")
+    overlap = whole((percent * (n + m) + 99 + percent) / (100 + percent))
+    least = overlap - whole((percent * F.greatest(n, m) + 99) / 100) + 1
+    led = (lists.where("leader.doc_id <> doc_id").groupBy(F.col("leader.doc_id").alias("a"), F.col("doc_id").alias("b"))
+           .agg(F.count("*").alias("lists"), F.first(least).alias("least")).where("lists >= least").select("a", "b"))
+    led = similar(led, documents, width, percent)
     led = stored(led, "links")
     known = components(led)
     labelled = lists.join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
