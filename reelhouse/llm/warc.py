@@ -26,7 +26,7 @@ from reelhouse.sources.store import warehouse_root
 VERSION = "WARC/1.1\r\n"
 END = "\r\n\r\n"
 CANDIDATE_SCHEMA = ("file string, split long, at long, size long, expected long, type string, record_id string, "
-                    "refers_to string, uri string, payload_digest string, payload_bytes long, payload binary")
+                    "refers_to string, uri string, payload_digest string, payload_bytes long, body_at int, body_bytes int, payload binary")
 
 
 def payload_digest(payload: bytes) -> str:
@@ -70,7 +70,10 @@ def write_warc(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> None:
 
 
 def candidates(spark: SparkSession, path: str) -> DataFrame:
-    """One row for each appearance of the version line: its place in the split, its size, and the size its header claims."""
+    """One row for each appearance of the version line: its place in the split, its size, and the size its header claims.
+
+    ``payload`` is all that follows the version line; a whole record has its body at ``body_at``.
+    """
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         place: dict[tuple[str, int], int] = {}
         for batch in batches:
@@ -84,11 +87,11 @@ def candidates(spark: SparkSession, path: str) -> DataFrame:
                 expected = len(VERSION) + len(head) + 4 + int(length) + len(END) if good else None
                 size = len(value) + len(VERSION)
                 whole = good and expected == size
-                body = rest[:int(length)] if whole else value  # others are judged once their neighbours are known
+                body = rest[:int(length)] if whole else b""  # others are judged once their neighbours are known
                 full = int(fields.get("X-Payload-Length", length)) if good else None
                 rows.append((file, split, at, size, expected, fields.get("WARC-Type"), fields.get("WARC-Record-ID"), fields.get("WARC-Refers-To"),
                              fields.get("WARC-Target-URI"), payload_digest(body) if whole and fields["WARC-Type"] != "revisit" else
-                             fields.get("WARC-Payload-Digest", "").removeprefix("sha1:"), full, body))
+                             fields.get("WARC-Payload-Digest", "").removeprefix("sha1:"), full, len(head) + 4, len(body), value))
                 place[file, split] = at + size
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in CANDIDATE_SCHEMA.split(", ")]).astype({"expected": "Int64", "payload_bytes": "Int64"})
 
@@ -140,7 +143,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     odd = stored(found.select(*place, "size", "expected").groupBy("file").applyInPandas(
         odd_ones, "file string, split long, at long, start long, owner long"), "split-records")
     columns = ["type", "record_id", "refers_to", "uri", "payload_digest", "payload_bytes", "payload"]
-    whole = found.join(odd.select(*place), place, "left_anti").select(*columns)
+    body = F.substring("payload", F.col("body_at") + 1, F.col("body_bytes"))
+    whole = found.join(odd.select(*place), place, "left_anti").select(*columns[:-1], body.alias("payload"))
 
     def join_pieces(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         """One record whose payload holds version lines."""
