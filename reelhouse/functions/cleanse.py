@@ -21,6 +21,7 @@ TRUE_WORDS = ["true", "1", "t", "yes", "y"]
 FALSE_WORDS = ["false", "0", "f", "no", "n"]
 
 _WIDE = "decimal(38,18)"
+_STORED = "decimal(18,2)"
 
 
 def _dec(c: Column) -> Column:
@@ -53,10 +54,11 @@ def duration_minutes(raw: Column | str) -> tuple[Column, Column]:
               .when(n == 2, p0 + p1 / _n(60))
               .when(t.rlike(r"^[0-9.]+$"), _dec(t)))
     blank = is_blank(raw)
+    number = F.round(number, 2).try_cast(_STORED)  # numbers that are too long to store count as failed reads
     no_digits = t.contains("min") & (digits == "")
     minutes = (F.when(blank, F.lit(0))
                .when(no_digits, F.lit(None))
-               .otherwise(F.coalesce(F.round(number, 2), F.lit(0))))
+               .otherwise(F.coalesce(number, F.lit(0))))
     status = (F.when(blank, F.lit(BLANK))
               .when(number.isNotNull(), F.lit(OK))
               .otherwise(F.lit(INVALID)))
@@ -72,14 +74,20 @@ def watched_percentage(raw: Column | str) -> tuple[Column, Column]:
     """
     t = trim_spaces(F.replace(col(raw), F.lit("%"), F.lit("")))
     v = _dec(t)
-    scaled = F.when((v > 0) & (v <= 1), v * _n(100)).otherwise(v)
+    v = F.round(F.when((v > 0) & (v <= 1), v * _n(100)).otherwise(v), 2).try_cast(_STORED)
     status = (F.when(is_blank(raw), F.lit(BLANK))
               .when(v.isNull(), F.lit(INVALID))
               .otherwise(F.lit(OK)))
-    value = F.when(is_blank(raw) | v.isNull(), F.lit(0)).otherwise(F.round(scaled, 2))
+    value = F.when(is_blank(raw) | v.isNull(), F.lit(0)).otherwise(v)
     return value.cast("decimal(18,2)"), status
 
 
+def share_out_of_range(raw: Column | str) -> Column:
+    """Whether a watched-share text is a number of 1000 or more, of whatever length."""
+    t = trim_spaces(F.replace(col(raw), F.lit("%"), F.lit("")))
+    return F.coalesce(F.when(t.rlike(PLAIN_DECIMAL), F.abs(t.try_cast("double")) >= 1000), F.lit(False))
+
+
 def click_flag(raw: Column | str) -> tuple[Column, Column]:
     """Clicked text -> boolean and status; only the true words give true."""
     t = F.lower(trim_spaces(col(raw)))
@@ -96,9 +104,9 @@ def payment_amount(raw: Column | str) -> tuple[Column, Column]:
     Signs, currency symbols and separators are dropped (a decimal comma is lost).
     """
     digits = F.regexp_replace(col(raw), r"[^0-9.]", "")
-    v = _dec(digits)
+    v = F.round(_dec(digits), 2).try_cast(_STORED)
     status = (F.when(is_blank(raw), F.lit(BLANK))
               .when(v.isNull(), F.lit(INVALID))
               .otherwise(F.lit(OK)))
-    value = F.when(is_blank(raw) | v.isNull(), F.lit(0)).otherwise(F.round(v, 2))
+    value = F.when(is_blank(raw) | v.isNull(), F.lit(0)).otherwise(v)
     return value.cast("decimal(18,2)"), status

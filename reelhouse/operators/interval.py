@@ -1,77 +1,25 @@
-"""Attribute point events to the intervals that contain them.
-
-``attribute_points`` pairs each point (an ad impression) with every interval
-(a playback session) of the same keys whose ``start <= t`` and
-``(end IS NULL OR t <= end)``. Points inside no interval are kept with a NULL
-interval id.
-
-A plain equi-join on the keys compares every point of a key with every
-interval of that key, which is quadratic for a heavy user or title. Instead,
-closed intervals are exploded over the fixed-width time buckets they touch and
-joined on ``keys + bucket``, so a point only meets intervals of its own bucket.
-Intervals that are open-ended or span more than ``max_buckets`` buckets are few;
-they share one sentinel bucket that every point also probes, with the range as
-a residual, which is exact for any length. It is one ordinary shuffle join
-that AQE can split when a key is skewed.
-"""
+"""Attribute point events to the intervals that contain them."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _bucket(ts, width_seconds: int):
-    return F.floor(F.unix_seconds(ts) / F.lit(width_seconds)).cast("long")
-
+def attribute_points(points: DataFrame, intervals: DataFrame, keys: Sequence[str], point_ts: str,
+                     start: str, end: str, interval_cols: Sequence[str]) -> DataFrame:
+    """Pair each point (an ad impression) with every interval (a playback) of its keys that contains it.
 
-def attribute_points(points: DataFrame, intervals: DataFrame, keys: Sequence[str],
-                     point_id: Sequence[str], point_ts: str,
-                     start: str, end: str, interval_cols: Sequence[str],
-                     width_seconds: int = 3600, max_buckets: int = 48) -> DataFrame:
-    """Left-attribute ``points`` to ``intervals``.
-
-    ``point_id`` columns identify a point row (with ``keys`` they must be
-    unique); ``interval_cols`` are carried from the matched interval (the first
-    must be non-NULL for every interval) and are NULL for unmatched points.
-    Output: all point columns plus ``interval_cols``; one row per (point,
-    containing interval), or one row with NULLs.
-
-    Plan: one shuffle join on ``keys + bucket`` with the range as a residual.
-    Short intervals sit in every bucket they touch; open or long ones sit in
-    the sentinel bucket -1, and every point probes its own bucket and -1. A
-    window over each point's (at most a few) rows then drops the NULL row of a
-    point that matched anything and keeps exactly one NULL row otherwise.
+    Bounds are inclusive and an interval without an end is open. Output: all
+    point columns plus ``interval_cols``; a point inside no interval stays once,
+    with NULLs. It is one left join on the keys with the time range as a
+    residual condition; adaptive execution splits a key with many rows.
     """
-    keys = list(keys)
-    ivl = intervals.select(*keys, start, end, *interval_cols)
-    lo, hi = _bucket(F.col(start), width_seconds), _bucket(F.col(end), width_seconds)
-    bounded = F.col(end).isNotNull() & (F.col(end) >= F.col(start))
-    # An interval that ends before it starts can contain no point: drop it.
-    usable = ivl.filter(F.col(end).isNull() | (F.col(end) >= F.col(start)))
-    sentinel = F.array(F.lit(-1).cast("long"))
-    spans = F.when(bounded & (hi - lo < max_buckets), F.sequence(lo, hi)).otherwise(sentinel)
-    sides = usable.withColumn("_bucket", F.explode(spans)).alias("s")
-
-    can_match = F.col(point_ts).isNotNull()
-    for k in keys:
-        can_match = can_match & F.col(k).isNotNull()
-    # A point probes its own bucket and the sentinel; one that cannot match
-    # probes a bucket no interval has, so it keeps exactly one NULL row.
-    own = _bucket(F.col(point_ts), width_seconds)
-    probe = F.when(can_match, F.array(own, F.lit(-1).cast("long"))).otherwise(F.array(F.lit(-2).cast("long")))
-    probes = points.withColumn("_bucket", F.explode(probe)).alias("p")
+    p, s = points.alias("p"), intervals.select(*keys, start, end, *interval_cols).alias("s")
     t = F.col(f"p.{point_ts}")
-    cond = [F.col(f"p.{k}") == F.col(f"s.{k}") for k in keys] + [F.col("p._bucket") == F.col("s._bucket")]
+    cond = [F.col(f"p.{k}") == F.col(f"s.{k}") for k in keys]
     cond.append((F.col(f"s.{start}") <= t) & (F.col(f"s.{end}").isNull() | (t <= F.col(f"s.{end}"))))
-    joined = probes.join(sides, cond, "left").select(
-        *[F.col(f"p.{c}") for c in points.columns], F.col("p._bucket").alias("_probe"),
-        *[F.col(f"s.{c}") for c in interval_cols])
-    marker = interval_cols[0]
-    hits = F.count(F.col(marker)).over(Window.partitionBy(*point_id, *keys))
-    kept = (joined.withColumn("_hits", hits)
-            .where(F.col(marker).isNotNull() | ((F.col("_hits") == 0) & (F.col("_probe") != -1)))
-            .drop("_hits", "_probe"))
-    return kept
+    return p.join(s, cond, "left").select(*[F.col(f"p.{c}") for c in points.columns],
+                                          *[F.col(f"s.{c}") for c in interval_cols])

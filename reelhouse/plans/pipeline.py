@@ -116,7 +116,7 @@ def land_raw_feeds(spark: SparkSession, source_dir: str, store: TableStore,
         stats = landed.agg(F.count("*"), F.min("fecha_ingesta"), F.max("fecha_ingesta")).first()
         report.append((feed, int(stats[0]), stats[1], stats[2]))
     for side in SIDE_SCHEMAS:
-        if not store.exists(BRONZE, side):
+        if source_dir or not store.exists(BRONZE, side):
             store.publish(BRONZE, side, read_table(spark, source_dir, side))
     return _counts(spark, report, "feed string, rows_landed bigint, min_ingested timestamp, "
                                   "max_ingested timestamp")
@@ -224,8 +224,9 @@ def load_gold_star(spark: SparkSession, store: TableStore) -> DataFrame:
         key = GOLD_DIMENSIONS[name]
         if store.exists(GOLD, name):
             previous = store.read(GOLD, name)
-            if previous.columns == df.columns:
-                df = upsert(previous, df, key, DIMENSION_UPDATES[name])
+            # Columns that only the stored table has, such as stamps, keep their values.
+            extra = {c: F.lit(None).cast(t) for c, t in previous.dtypes if c not in df.columns}
+            df = upsert(previous, df.withColumns(extra), key, DIMENSION_UPDATES[name])
         written = store.publish(GOLD, name, df, unique_key=key)
         report.append((name, written.count()))
     facts = {
@@ -301,10 +302,12 @@ def apply_snapshot_changes(spark: SparkSession, store: TableStore, before: Silve
     """
     old_dim = (store.read(GOLD, "dim_users") if store.exists(GOLD, "dim_users")
                else gold.dim_users(before))
-    old_dim = old_dim.select(*gold.dim_users(before).columns)
-    merged = audit.upsert_dim_users(old_dim, audit.latest_dim_users(after), changed_col="_changed")
+    if "updated_at" not in old_dim.columns:
+        old_dim = old_dim.withColumn("updated_at", F.lit(first_load).cast("timestamp"))
+    latest = audit.latest_dim_users(after).withColumn("updated_at", F.lit(changed_at).cast("timestamp"))
+    merged = audit.upsert_dim_users(old_dim, latest, changed_col="_changed")
     merged = (merged.withColumn("updated_at", F.when(F.col("_changed"), F.lit(changed_at).cast("timestamp"))
-                                .otherwise(F.lit(first_load).cast("timestamp")))
+                                .otherwise(F.col("updated_at")))  # a retry changes no row and keeps its stamp
               .drop("_changed"))
     store.publish(GOLD, "dim_users", merged, unique_key=["email"])
     stamped = audit.stamp_updated_rows(audit.user_snapshot(before), audit.user_snapshot(after),

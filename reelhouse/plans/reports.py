@@ -121,14 +121,13 @@ def user_trend(s: Silver, monthly: DataFrame, user: str = SAMPLE_USER, as_of: dt
 def top_genres(popularity: DataFrame) -> DataFrame:
     """Watched (genre, type) rows by views then hours, with views per item."""
     return (popularity.where(F.col("total_views") > 0)
+            .orderBy(F.col("total_views").desc(), F.col(EXACT_SECONDS).desc(), "genre_name", "content_type")
             .select("genre_name", "content_type", "total_content_items", "total_views",
                     "unique_viewers", _hours(F.col(EXACT_SECONDS)).alias("hours_watched"),
                     "avg_completion_rate",
                     F.round(F.col("total_views").cast("decimal(20,0)")
                             / F.col("total_content_items").cast("decimal(20,0)"), 2)
-                     .cast("decimal(18,2)").alias("avg_views_per_content"))
-            .orderBy(F.col("total_views").desc(), F.col("hours_watched").desc(),
-                     F.col("genre_name"), F.col("content_type")))
+                     .cast("decimal(18,2)").alias("avg_views_per_content")))
 
 
 def content_type_comparison(s: Silver, popularity: DataFrame) -> DataFrame:

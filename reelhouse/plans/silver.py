@@ -201,7 +201,7 @@ class Silver:
             pct.alias("_pct"),
             F.when(start.isNull(), F.lit("bad_start_ts"))
              .when(F.col("timestamp_fin").isNotNull() & end.isNull(), F.lit("bad_end_ts"))
-             .when(F.abs(pct) >= 1000, F.lit("pct_out_of_range"))
+             .when((F.abs(pct) >= 1000) | cleanse.share_out_of_range("tiempo_visto_pct"), F.lit("pct_out_of_range"))
              .alias("_reject"))
         # Each row is typed once, inside a generator: filters on the typed
         # columns cannot be inlined below it, so no text is parsed twice.
@@ -308,8 +308,7 @@ class Silver:
         sessions = self.sessions.select("email", "raw_catalog_id", "start_ts", "end_ts",
                                         F.col("raw_log_id").alias("session_raw_log_id"),
                                         F.col("start_ts").alias("session_start_ts"))
-        return attribute_points(points, sessions, keys=["email", "raw_catalog_id"],
-                                point_id=["raw_impression_id"], point_ts="impression_ts",
+        return attribute_points(points, sessions, keys=["email", "raw_catalog_id"], point_ts="impression_ts",
                                 start="start_ts", end="end_ts",
                                 interval_cols=["session_raw_log_id", "session_start_ts"])
 

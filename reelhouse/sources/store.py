@@ -23,6 +23,12 @@ from pyspark.sql import types as T
 _POINTERS = "_pointers"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark knows."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -37,10 +43,6 @@ class TableStore:
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
-    def _exists(self, path: str) -> bool:
-        fs, hpath = self._fs(path)
-        return bool(fs.exists(hpath))
-
     def current_version(self, layer: str, name: str) -> str | None:
         """Folder name of the table's current version, or None for a table never written.
 

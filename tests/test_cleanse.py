@@ -97,3 +97,12 @@ def test_dates(spark):
     got = [r[0] for r in df.select(read_date("x")).collect()]
     d = dt.date(2025, 3, 1)
     assert got == [d, d, None, None, None, None, None]
+
+
+def test_numbers_too_long_to_store_are_invalid(spark):
+    long = "12345678901234567890"
+    row = spark.range(1).select(F.lit(long).alias("t"))
+    for rule in (cleanse.duration_minutes, cleanse.watched_percentage, cleanse.payment_amount):
+        value, status = rule("t")
+        assert tuple(row.select(value.cast("int"), status).first()) == (0, "invalid")
+    assert row.select(cleanse.share_out_of_range("t")).first()[0]

@@ -51,8 +51,8 @@ def test_attribute_points_matches_brute_force(spark):
     points.append((999, "a", 1, base))
     sdf = spark.createDataFrame(sessions, "sid long, u string, item long, s timestamp, e timestamp")
     pdf = spark.createDataFrame(points, "pid long, u string, item long, t timestamp")
-    out = attribute_points(pdf, sdf, keys=["u", "item"], point_id=["pid"], point_ts="t",
-                           start="s", end="e", interval_cols=["sid"], width_seconds=3600, max_buckets=6)
+    out = attribute_points(pdf, sdf, keys=["u", "item"], point_ts="t",
+                           start="s", end="e", interval_cols=["sid"])
     got = sorted((r["pid"], r["sid"] if r["sid"] is not None else -1) for r in out.collect())
     want = []
     for pid, u, item, t in points:
