@@ -107,6 +107,15 @@ def judge(documents: DataFrame, rules: tuple[Rule, ...] = THRESHOLDS, text: str
                     F.struct(*counts, "base_failed", "broken_rules", "kept").alias("quality")))
 
 
+def keep_good(documents: DataFrame, rules: tuple[Rule, ...] = THRESHOLDS) -> DataFrame:
+    """The rows of ``documents`` that :func:`judge` keeps."""
+    # The always true part is no fixed expression for Spark, so the filter stays above the projection; pushed
+    # below it, it would split the text again for every window.
+    kept = F.col("quality.kept") & (F.spark_partition_id() >= 0)
+    packed = documents.select(F.struct(*documents.columns).alias("document"), F.col("text"))
+    return judge(packed, rules).select("document", kept.alias("kept")).where("kept").select("document.*")
+
+
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measures and verdict of every document."""
     judged = judge(read_table(spark, source_dir, "documents").select("doc_id", "text"))
