@@ -211,6 +211,16 @@ def stored_silver(store: TableStore) -> SimpleNamespace:
 
 
 # ---------------------------------------------------------------------- Gold
+def publish_fact(store: TableStore, name: str, df: DataFrame) -> DataFrame:
+    """Replace a fact table, stored by date.
+
+    Contiguous date ranges per task give few files per date folder, and the
+    grain as second sort key lets a heavy day spread over several tasks.
+    """
+    laid_out = df.repartitionByRange("activity_date", *FACT_GRAIN[name])
+    return store.publish(GOLD, name, laid_out, partition_by=["activity_date"]).select(*df.columns)
+
+
 def load_gold_star(spark: SparkSession, store: TableStore) -> DataFrame:
     """Build dimensions (merged on natural keys) then facts (replaced); report row counts."""
     s = stored_silver(store)
@@ -235,12 +245,7 @@ def load_gold_star(spark: SparkSession, store: TableStore) -> DataFrame:
         "fact_ad_performance": gold.fact_ad_performance(s),
     }
     for name, df in facts.items():
-        # Contiguous date ranges per task: few files per date folder, and the
-        # second sort key lets a heavy day spread over several tasks.
-        grain = FACT_GRAIN[name]
-        laid_out = df.repartitionByRange("activity_date", *grain)
-        written = store.publish(GOLD, name, laid_out, partition_by=["activity_date"])
-        report.append((name, written.count()))
+        report.append((name, publish_fact(store, name, df).count()))
     return _counts(spark, report, "table_name string, row_count bigint")
 
 
@@ -293,6 +298,27 @@ def ingest_batch(spark: SparkSession, store: TableStore, feeds: dict[str, DataFr
     return load_silver_layer(spark, store)
 
 
+def merge_user_dimension(store: TableStore, old: DataFrame, latest: DataFrame, first_load, changed_at) -> DataFrame:
+    """Merge a newer user snapshot into the dimension, stamp changed rows and publish the result.
+
+    Rows of ``old`` without an ``updated_at`` column count as last changed at ``first_load``.
+    """
+    if "updated_at" not in old.columns:
+        old = old.withColumn("updated_at", F.lit(first_load).cast("timestamp"))
+    latest = latest.withColumn("updated_at", F.lit(changed_at).cast("timestamp"))
+    merged = audit.upsert_dim_users(old, latest, changed_col="_changed")
+    merged = (merged.withColumn("updated_at", F.when(F.col("_changed"), F.lit(changed_at).cast("timestamp"))
+                                .otherwise(F.col("updated_at")))  # a retry changes no row and keeps its stamp
+              .drop("_changed"))
+    return store.publish(GOLD, "dim_users", merged, unique_key=["email"])
+
+
+def append_history(store: TableStore, table: str, history: DataFrame) -> DataFrame:
+    """Append change rows to the history of ``table`` and return the whole history."""
+    store.append("audit", f"{table}_history", history)
+    return store.read("audit", f"{table}_history")
+
+
 def apply_snapshot_changes(spark: SparkSession, store: TableStore, before: Silver, after: Silver,
                            first_load, changed_at, batch_id: str) -> DataFrame:
     """Apply a newer load: merge, stamp, check, write the snapshot, append history, refresh.
@@ -302,14 +328,7 @@ def apply_snapshot_changes(spark: SparkSession, store: TableStore, before: Silve
     """
     old_dim = (store.read(GOLD, "dim_users") if store.exists(GOLD, "dim_users")
                else gold.dim_users(before))
-    if "updated_at" not in old_dim.columns:
-        old_dim = old_dim.withColumn("updated_at", F.lit(first_load).cast("timestamp"))
-    latest = audit.latest_dim_users(after).withColumn("updated_at", F.lit(changed_at).cast("timestamp"))
-    merged = audit.upsert_dim_users(old_dim, latest, changed_col="_changed")
-    merged = (merged.withColumn("updated_at", F.when(F.col("_changed"), F.lit(changed_at).cast("timestamp"))
-                                .otherwise(F.col("updated_at")))  # a retry changes no row and keeps its stamp
-              .drop("_changed"))
-    store.publish(GOLD, "dim_users", merged, unique_key=["email"])
+    merge_user_dimension(store, old_dim, audit.latest_dim_users(after), first_load, changed_at)
     stamped = audit.stamp_updated_rows(audit.user_snapshot(before), audit.user_snapshot(after),
                                        first_load, changed_at)
     store.publish(SILVER, "users_snapshot", stamped, unique_key=["email"])

@@ -2,9 +2,10 @@
 
 ``source_dir`` holds the raw feeds and side tables as Parquet
 (``<name>.parquet`` or ``<name>/``). Each function reads them with declared
-schemas, derives what it needs and returns a lazy DataFrame; nothing is
-collected to the driver. Jobs that write tables (the pipelines) live in
-:mod:`reelhouse.plans.pipeline`.
+schemas, derives what it needs and returns a DataFrame; nothing is collected to
+the driver. Dimensions, facts, aggregates and rejects are tables of the
+warehouse: their functions publish the table in a fresh store and return it as
+stored. Jobs that write whole layers live in :mod:`reelhouse.plans.pipeline`.
 """
 
 from __future__ import annotations
@@ -25,6 +26,11 @@ def silver(spark: SparkSession, source_dir: str) -> Silver:
     return Silver(RawFeeds.read(spark, source_dir))
 
 
+def _store(spark: SparkSession) -> TableStore:
+    configure(spark)
+    return TableStore(spark, warehouse_root(spark))
+
+
 # ------------------------------------------------------------------ cleansing
 def cleanse_durations(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = read_table(spark, source_dir, "raw_catalog_data")
@@ -108,39 +114,48 @@ def attribute_impressions_latest(spark, source_dir):
 
 
 def reject_unparseable_rows(spark, source_dir):
-    return silver(spark, source_dir).rejects
+    rejects = silver(spark, source_dir).rejects
+    return _store(spark).publish(pipeline.SILVER, "rejects", rejects, unique_key=["source_table", "raw_row_id"])
 
 
 # ---------------------------------------------------------------------- Gold
+def _dimension(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    return _store(spark).publish(pipeline.GOLD, name, df, unique_key=pipeline.GOLD_DIMENSIONS[name])
+
+
 def dim_users(spark, source_dir):
-    return gold.dim_users(silver(spark, source_dir))
+    return _dimension(spark, "dim_users", gold.dim_users(silver(spark, source_dir)))
 
 
 def dim_content(spark, source_dir):
-    return gold.dim_content(silver(spark, source_dir))
+    return _dimension(spark, "dim_content", gold.dim_content(silver(spark, source_dir)))
 
 
 def dim_devices(spark, source_dir):
-    return gold.dim_devices(silver(spark, source_dir))
+    return _dimension(spark, "dim_devices", gold.dim_devices(silver(spark, source_dir)))
 
 
 def dim_genres(spark, source_dir):
-    return gold.dim_genres(silver(spark, source_dir))
+    return _dimension(spark, "dim_genres", gold.dim_genres(silver(spark, source_dir)))
 
 
 def fact_user_activity(spark, source_dir):
-    return gold.fact_user_activity(silver(spark, source_dir))
+    return pipeline.publish_fact(_store(spark), "fact_user_activity", gold.fact_user_activity(silver(spark, source_dir)))
 
 
 def fact_content_popularity(spark, source_dir):
-    return gold.fact_content_popularity(silver(spark, source_dir))
+    return pipeline.publish_fact(_store(spark), "fact_content_popularity", gold.fact_content_popularity(silver(spark, source_dir)))
 
 
 def fact_ad_performance(spark, source_dir):
-    return gold.fact_ad_performance(silver(spark, source_dir))
+    return pipeline.publish_fact(_store(spark), "fact_ad_performance", gold.fact_ad_performance(silver(spark, source_dir)))
 
 
 # ---------------------------------------------------------------------- marts
+def _aggregate(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    return _store(spark).publish(pipeline.MARTS, name, df, unique_key=dict(pipeline.MART_ORDER)[name])
+
+
 def user_profile(spark, source_dir):
     return marts.user_profile(silver(spark, source_dir))
 
@@ -162,19 +177,19 @@ def campaign_summary(spark, source_dir):
 
 
 def monthly_user_activity(spark, source_dir):
-    return marts.monthly_user_activity(silver(spark, source_dir))
+    return _aggregate(spark, "monthly_user_activity", marts.monthly_user_activity(silver(spark, source_dir)))
 
 
 def genre_popularity(spark, source_dir):
-    return marts.genre_popularity(silver(spark, source_dir))
+    return _aggregate(spark, "genre_popularity", marts.genre_popularity(silver(spark, source_dir)))
 
 
 def ad_metrics(spark, source_dir):
-    return marts.ad_metrics(silver(spark, source_dir))
+    return _aggregate(spark, "ad_metrics", marts.ad_metrics(silver(spark, source_dir)))
 
 
 def daily_metrics(spark, source_dir):
-    return marts.daily_metrics(silver(spark, source_dir))
+    return _aggregate(spark, "daily_metrics", marts.daily_metrics(silver(spark, source_dir)))
 
 
 # -------------------------------------------------------------------- reports
@@ -281,11 +296,6 @@ def check_constraints(spark, source_dir):
 
 
 # ------------------------------------------------------------------ pipelines
-def _store(spark: SparkSession) -> TableStore:
-    configure(spark)
-    return TableStore(spark, warehouse_root(spark))
-
-
 def land_raw_feeds(spark, source_dir):
     return pipeline.land_raw_feeds(spark, source_dir, _store(spark))
 
