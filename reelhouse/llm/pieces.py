@@ -6,7 +6,8 @@ them a trie in depth-first order, and a Viterbi pass runs over it: its table
 holds the best last piece of every prefix and is reused for the prefix that a
 word shares with the one before. For a BPE model a path is allowed exactly where
 merging would leave each two neighbouring pieces apart; one path survives, the
-same that merging by score finds.
+same that merging by score finds. While the pass moves along a word it keeps the
+longest ending that can still grow into a piece, so it only tries real pieces.
 """
 
 from __future__ import annotations
@@ -26,6 +27,26 @@ from reelhouse.llm.shared import read_table, small_batches, worker_state
 MARK = "▁"
 
 
+class Ending(dict):
+    """The longest end of the characters read so far that starts a piece; ``ending[character]`` is the next one.
+
+    ``pieces`` has the pieces of two or more characters that end here, longest first.
+    """
+
+    def __init__(self, text: str, order: dict[str, float], known: dict[str, "Ending"]):
+        self.text, self.order, self.known = text, order, known
+        self.pieces = [(len(text) - i, text[i:]) for i in range(len(text) - 1) if text[i:] in order]
+
+    def __missing__(self, character: str) -> "Ending":
+        text = self.text + character
+        while text not in self.known:
+            text = text[1:]
+        found = self.known[text] = self.known[text] or Ending(text, self.order, self.known)
+        if self.text:  # the empty ending meets every character there is
+            self[character] = found
+        return found
+
+
 class PieceEncoder:
     """Encodes and decodes texts with the pieces of one serialized BPE model."""
 
@@ -41,7 +62,9 @@ class PieceEncoder:
         self.order = {piece: -p.get_score(i) for piece, i in self.ids.items() if len(piece) > 1}
         self.halves = {piece: self._last_merge(piece) for piece in self.order}
         self.order = {piece: at for piece, at in self.order.items() if self.halves[piece]}
-        self.longest = max(map(len, self.order), default=1)
+        self.endings = dict.fromkeys(piece[:i] for piece in self.order for i in range(len(piece) + 1)) | {"": None}
+        self.endings[""] = Ending("", self.order, self.endings)
+        self.spelling = {piece: self._piece_ids(piece) for piece in self.ids}
         self.apart: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
         self.max_words = max_words
@@ -75,23 +98,26 @@ class PieceEncoder:
             else:
                 return True
 
-    def _piece_ids(self, piece: str) -> list[int]:
-        return [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode("utf-8", "replace")]
+    def _piece_ids(self, piece: str) -> bytes:
+        return np.array([self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode("utf-8", "replace")], "<i4").tobytes()
 
     def learn(self, words: Iterable[str]) -> None:
         """Encode distinct words in sorted order, keeping the table of their common prefixes."""
-        order, apart, longest = self.order, self.apart, self.longest
-        previous, last = "", [""]  # last[i]: the last piece of the first i characters
+        apart, spelling = self.apart, self.spelling
+        previous, last, endings = "", [""], [self.endings[""]]  # at i: of the first i characters
         for word in sorted(words):
-            shared, most = 0, min(len(previous), len(word))
-            while shared < most and previous[shared] == word[shared]:
+            shared = 0
+            for before, character in zip(previous, word):
+                if before != character:
+                    break
                 shared += 1
-            del last[shared + 1:]
-            for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - longest), end):
-                    piece = word[start:end]
-                    if start < end - 1 and piece not in order:
-                        continue
+            del last[shared + 1:], endings[shared + 1:]
+            ending = endings[shared]
+            for end, character in enumerate(word[shared:], shared + 1):
+                ending = ending[character]
+                endings.append(ending)
+                for size, piece in ending.pieces:
+                    start = end - size
                     if start:
                         pair = last[start], piece
                         fits = apart.get(pair)
@@ -101,11 +127,15 @@ class PieceEncoder:
                             continue
                     last.append(piece)
                     break
+                else:  # no longer piece fits, so the character stands alone
+                    last.append(character)
             ids, end = [], len(word)
             while end:
-                ids.append(self._piece_ids(last[end]))
-                end -= len(last[end])
-            self.known[word] = np.array([i for part in reversed(ids) for i in part], "<i4").tobytes()
+                piece = last[end]
+                ids.append(spelling.get(piece) or self._piece_ids(piece))
+                end -= len(piece)
+            ids.reverse()
+            self.known[word] = b"".join(ids)
             previous = word
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
@@ -121,7 +151,7 @@ class PieceEncoder:
 
     def decode(self, ids: Iterable[int]) -> str:
         """The (normalized) text of the ids."""
-        text = b"".join(map(self.spelled.__getitem__, ids)).decode("utf-8", "replace").replace(MARK, " ")
+        text = b"".join(map(self.spelled.__getitem__, np.asarray(ids, np.int32).tolist())).decode("utf-8", "replace").replace(MARK, " ")
         return text[1:] if text.startswith(" ") else text
 
 
@@ -160,7 +190,8 @@ def decode_texts(encoded: DataFrame, model: bytes, ids: str = "piece_ids") -> Da
     def decode(lists: pd.Series) -> pd.Series:
         return pd.Series([None if x is None else encoder(model).decode(x) for x in lists], dtype=object)
 
-    return encoded.withColumn("decoded", decode(ids))
+    # Spark would hand decode() the call that made the ids, and encode again; a condition between them keeps the ids.
+    return encoded.withColumn("decoded", decode(F.when(F.col(ids).isNotNull(), F.col(ids))))
 
 
 def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
