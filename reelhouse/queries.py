@@ -26,6 +26,11 @@ def silver(spark: SparkSession, source_dir: str) -> Silver:
     return Silver(RawFeeds.read(spark, source_dir))
 
 
+def _silver_of_user(spark: SparkSession, source_dir: str, user: str) -> Silver:
+    configure(spark)
+    return Silver(RawFeeds.read(spark, source_dir).of_user(user))
+
+
 def _store(spark: SparkSession) -> TableStore:
     configure(spark)
     return TableStore(spark, warehouse_root(spark))
@@ -193,18 +198,18 @@ def daily_metrics(spark, source_dir):
 
 
 # -------------------------------------------------------------------- reports
-def profile_of_user(spark, source_dir):
-    s = silver(spark, source_dir)
-    return reports.profile_of_user(s, marts.user_profile(s, keep_exact=True))
+def profile_of_user(spark, source_dir, user=reports.SAMPLE_USER):
+    s = _silver_of_user(spark, source_dir, user)
+    return reports.profile_of_user(s, marts.user_profile(s, keep_exact=True), user)
 
 
 def top_content(spark, source_dir):
     return reports.top_content(marts.content_summary(silver(spark, source_dir), keep_exact=True))
 
 
-def user_habits(spark, source_dir):
-    s = silver(spark, source_dir)
-    return reports.user_habits(s, marts.playback_history(s))
+def user_habits(spark, source_dir, user=reports.SAMPLE_USER):
+    s = _silver_of_user(spark, source_dir, user)
+    return reports.user_habits(s, marts.playback_history(s), user)
 
 
 def device_usage(spark, source_dir):
@@ -223,9 +228,9 @@ def top_users_of_month(spark, source_dir):
     return reports.top_users_of_month(marts.monthly_user_activity(silver(spark, source_dir), keep_exact=True))
 
 
-def user_trend(spark, source_dir):
-    s = silver(spark, source_dir)
-    return reports.user_trend(s, marts.monthly_user_activity(s, keep_exact=True))
+def user_trend(spark, source_dir, user=reports.SAMPLE_USER):
+    s = _silver_of_user(spark, source_dir, user)
+    return reports.user_trend(s, marts.monthly_user_activity(s, keep_exact=True), user)
 
 
 def top_genres(spark, source_dir):

@@ -8,7 +8,7 @@ a drifted file fails loudly instead of silently changing types.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -117,3 +117,11 @@ class RawFeeds:
             playlists=self.playlists,
             playlist_items=self.playlist_items,
         )
+
+    def of_user(self, user_id: str) -> "RawFeeds":
+        """The feeds with only one source user's events; sign-ups stay whole, as any of them may own an e-mail."""
+        from pyspark.sql import functions as F
+
+        own = F.col("user_id") == user_id
+        return replace(self, logs=self.logs.where(own), impressions=self.impressions.where(own),
+                       subscriptions=self.subscriptions.where(own))
