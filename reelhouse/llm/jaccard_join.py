@@ -51,8 +51,8 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
     return np.unique(out.view(np.int64))
 
 
-def frequent_shingles(documents: DataFrame, width: int, most: int = 500_000) -> np.ndarray:
-    """Sorted hashes of the most frequent n-grams.
+def frequent_shingles(documents: DataFrame, width: int, most: int = 500_000) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the most frequent n-grams, and their counts.
 
     They only decide the order of the index, so any table gives the same links;
     its size is fixed. Each task counts its own documents and reports n-grams it
@@ -75,8 +75,8 @@ def frequent_shingles(documents: DataFrame, width: int, most: int = 500_000) ->
             yield report()
 
     counts = documents.select("text").mapInPandas(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    rows = counts.orderBy(F.desc("n"), "shingle").limit(most).select("shingle").toPandas()
-    return np.sort(rows["shingle"].to_numpy(np.int64))
+    rows = counts.orderBy(F.desc("n"), "shingle").limit(most).toPandas().sort_values("shingle")
+    return rows["shingle"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
 
 
 def least_overlap(n, m, percent: int):
@@ -96,7 +96,7 @@ def least_lists(n, m, larger, percent: int):
 
 def index_sets(documents: DataFrame, width: int, percent: int) -> DataFrame:
     """(doc_id, n, digest, first): set size, a 128-bit hash of the set, and its first n-grams in the global order."""
-    frequent = frequent_shingles(documents, width)
+    frequent, counts = frequent_shingles(documents, width)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -105,8 +105,8 @@ def index_sets(documents: DataFrame, width: int, percent: int) -> DataFrame:
                 found = shingle_set(text, width)
                 n = len(found)
                 if n and len(frequent):
-                    late = frequent[np.minimum(np.searchsorted(frequent, found), len(frequent) - 1)] == found
-                    ordered = np.concatenate([found[~late], found[late]])
+                    at = np.minimum(np.searchsorted(frequent, found), len(frequent) - 1)
+                    ordered = found[np.argsort(np.where(frequent[at] == found, counts[at], 0), kind="stable")]
                 else:
                     ordered = found
                 rows.append((doc_id, n, xxhash.xxh3_128_digest(found.tobytes()), ordered[:n - -(-percent * n // 100) + 1] if n else ordered))
