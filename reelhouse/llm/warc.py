@@ -79,6 +79,9 @@ def candidates(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             rows = []
             for file, split, value in zip(batch["file"], batch["split"], batch["value"]):
+                if split == 0 and not value and (file, split) not in place:
+                    place[file, split] = 0  # nothing precedes the first version line of a file
+                    continue
                 at = place.get((file, split), 0)
                 head, gap, rest = (value := bytes(value)).partition(b"\r\n\r\n")
                 fields = dict(x.split(": ", 1) for x in head.decode("utf-8", "replace").split("\r\n") if ": " in x)
@@ -98,8 +101,7 @@ def candidates(spark: SparkSession, path: str) -> DataFrame:
     small_batches(spark)
     cut = spark.read.option("lineSep", VERSION).text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"), F.col("value").cast("binary").alias("value"))
-    # Nothing precedes the first version line of a file.
-    return cut.where(F.octet_length("value") > 0).mapInPandas(parse, CANDIDATE_SCHEMA)
+    return cut.mapInPandas(parse, CANDIDATE_SCHEMA)
 
 
 def reachable(starts: np.ndarray, following: np.ndarray) -> np.ndarray:

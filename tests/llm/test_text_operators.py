@@ -149,6 +149,21 @@ def test_web_archive_round_trip(spark, tmp_path):
         assert i in first or bytes(got[i]["payload"]) == body
 
 
+def test_web_archive_keeps_doubled_version_lines(spark, tmp_path):
+    line = "WARC/1.1\r\n"
+    bodies = [line * 2, f"a {line * 3} b", line, "plain", f"{line * 2}WARC-Type: response\r\nContent-Length: 1\r\n\r\nx", "x" * 300 + line * 40, "last"]
+    pages = spark.createDataFrame(list(enumerate(bodies)), "page_id long, html string").withColumn("url", F.lit("u"))
+    warc.write_warc(pages.coalesce(1), str(tmp_path / "w"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for split_bytes in (before, "97b"):  # also with splits that start inside the doubled lines
+            spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+            got = {int(r["record_id"][10:-1]): bytes(r["payload"]).decode() for r in warc.read_warc(spark, str(tmp_path / "w")).collect()}
+            assert got == dict(enumerate(bodies))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_url_rules_and_model(spark):
     urls = ["http://WWW.Example.com/en/1", "https://x.example.com/en/", "http://example.com/en", "http://a.net/es/?q", "http://anet/es/", None, "no host", "http://b.net/de/#x", "http://com"]
     got = [r["judged"] for r in url_filter.judge(spark.createDataFrame([(u,) for u in urls], "url string")).collect()]
