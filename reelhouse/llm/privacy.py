@@ -2,9 +2,11 @@
 
 Addresses, network numbers, card and phone numbers are found by pattern. A word
 can reveal such an entity even after its removal, if it hardly occurs without
-it. How strongly is estimated from the corpus: the pointwise mutual information
-of word and entity over the information content of the entity is the share that
-a reader learns from the word. Words above a threshold are removed as well.
+it. How strongly is estimated from the documents that hold both: the pointwise
+mutual information of word and entity over the information content of the entity
+is the share that a reader learns from the word. Words above a threshold are
+removed as well, wherever they stand: without the entity beside them they still
+give it away.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm.shared import BROADCAST_ROWS, read_table, stored
+from reelhouse.llm.shared import broadcast_if_small, read_table, stored
 
 #: Patterns by kind, in the order that decides between spans with the same start. Repetitions don't give back
 #: characters where that can't help, so long runs cost linear time.
@@ -35,7 +37,7 @@ def let(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: Column | str) -> Column:
     """All matches as array<struct<start,end,value>>, in code points with an exclusive end.
 
     The text between matches and the matches themselves add up to the positions.
@@ -50,7 +52,7 @@ def matches(text: Column, pattern: str) -> Column:
 
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     located = lambda values: F.when(F.size(values) > 0, F.aggregate(
-        F.filter(F.arrays_zip(F.split(text, pattern).alias("gap"), values.alias("value")), lambda p: p["value"].isNotNull()),
+        F.filter(F.arrays_zip(F.split(text, F.lit(pattern)).alias("gap"), values.alias("value")), lambda p: p["value"].isNotNull()),
         start, add, lambda acc: acc["found"])).otherwise(start["found"])
     return let(found, located)
 
@@ -87,34 +89,50 @@ def entities(text: Column) -> Column:
     return F.sort_array(F.concat(*[of_kind(rank, kind) for rank, kind in enumerate(PATTERNS)]))
 
 
-def nearby_words(found: DataFrame, reach: int) -> DataFrame:
-    """(text_key, entity, context, term, start, end) of the words within ``reach`` characters of each entity."""
-    near = found.select("text_key", "body", F.explode("base").alias("e")).select(
-        "text_key", F.lower("e.value").alias("entity"), F.greatest(F.col("e.start") - reach, F.lit(0)).alias("from"), F.col("e.start").alias("start"),
-        F.col("e.end").alias("end"), "body")
+def written_words(text: Column) -> Column:
+    """The distinct words of a text as they are written; those inside addresses are part of the entity."""
+    body = F.coalesce(text, F.lit(""))
+    bare = F.when(F.contains(body, F.lit(NEEDS["email"])), F.regexp_replace(body, PATTERNS["email"], " ")).otherwise(body)
+    return F.array_distinct(F.regexp_extract_all(bare, F.lit(WORD), F.lit(0)))
+
+
+def terms(text: Column) -> Column:
+    """The distinct words of a text in lower case."""
+    return F.array_distinct(F.transform(written_words(text), F.lower))
+
+
+def surroundings(found: DataFrame, reach: int) -> DataFrame:
+    """(text_key, entity, around, context): the ``reach`` characters on both sides of each entity, and their hash."""
+    each = found.select("text_key", "body", F.explode("base").alias("e")).select(
+        "text_key", "body", F.lower("e.value").alias("entity"), F.greatest(F.col("e.start") - reach, F.lit(0)).alias("from"), "e.start", "e.end")
     before = F.expr("substring(body, from + 1, start - from)")
     after = F.substring("body", F.col("end") + 1, F.lit(reach))
-    sides = near.select("text_key", "entity", F.xxhash64(before, after).alias("context"), F.explode(F.array(
-        F.struct(F.col("from").alias("offset"), before.alias("part")), F.struct(F.col("end").alias("offset"), after.alias("part")))).alias("side"))
-    words = sides.select("text_key", "entity", "context", "side.offset", F.explode(matches(F.col("side.part"), WORD)).alias("w"))
-    return words.select("text_key", "entity", "context", F.lower("w.value").alias("term"),
-                        (F.col("offset") + F.col("w.start")).alias("start"), (F.col("offset") + F.col("w.end")).alias("end"))
+    return each.select("text_key", "entity", F.concat_ws("\n", before, after).alias("around"), F.xxhash64(before, after).alias("context"))
 
 
-def revealing_terms(near: DataFrame, found: DataFrame, texts: DataFrame, threshold: float, least_contexts: int) -> DataFrame:
+def revealing_terms(found: DataFrame, texts: DataFrame, threshold: float, least_contexts: int, reach: int) -> DataFrame:
     """(entity, term, disclosure) of the pairs whose words disclose at least ``threshold`` of the entity.
 
-    Co-occurrence counts different surroundings, so copies of one passage are no
-    evidence. How often a word occurs at all is counted over all documents.
+    Word and entity occur together if one document holds both, at any distance.
+    Copies of one passage are no evidence: a pair counts only if the entity has
+    enough different surroundings in the documents with the word, or the word
+    stands in enough different surroundings of the entity.
     """
-    joint = stored(near.groupBy("entity", "term").agg(F.countDistinct("context").alias("contexts"), F.countDistinct("text_key").alias("n_joint"))
-                   .where(F.col("contexts") >= least_contexts), "entity-terms")
-    wanted = joint.select("term").distinct()
-    words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(WORD), F.lit(0)))).alias("term"))
-    if wanted.count() <= BROADCAST_ROWS:
-        words = words.join(F.broadcast(wanted), "term")
-    of_term = words.groupBy("term").agg(F.count("*").alias("n_term"))
-    of_entity = found.select("text_key", F.explode("base.value").alias("entity")).groupBy(F.lower("entity").alias("entity")).agg(F.countDistinct("text_key").alias("n_entity"))
+    seen = surroundings(found, reach)
+    recurring = stored(seen.groupBy("entity").agg(F.countDistinct("context").alias("n")).where(F.col("n") >= least_contexts).select("entity"), "recurring-entities")
+    seen = stored(seen.join(broadcast_if_small(recurring), "entity"), "entity-surroundings")
+    settings = (seen.groupBy("text_key", "entity").agg(F.xxhash64(F.sort_array(F.collect_set("context"))).alias("setting"))
+                .groupBy("text_key").agg(F.collect_list(F.struct("entity", "setting")).alias("held")))
+    holders = stored(found.join(settings, "text_key").select("held", terms(F.col("body")).alias("terms")), "texts-with-recurring-entities")
+
+    pair = ["entity", "term"]
+    together = holders.select("held", F.explode("terms").alias("term")).select("term", F.explode("held").alias("e")).select("e.*", "term")
+    beside = seen.select("entity", "context", F.explode(terms(F.col("around"))).alias("term")).groupBy(*pair).agg(F.countDistinct("context").alias("n_beside"))
+    joint = stored(together.groupBy(*pair).agg(F.countDistinct("setting").alias("n_settings"), F.count("*").alias("n_joint"))
+                   .join(beside, pair, "left").where(F.greatest("n_settings", "n_beside") >= least_contexts), "entity-terms")
+    wanted = broadcast_if_small(joint.select("term").distinct())
+    of_term = texts.select(F.explode(terms(F.col("text"))).alias("term")).join(wanted, "term").groupBy("term").agg(F.count("*").alias("n_term"))
+    of_entity = holders.select(F.explode("held.entity").alias("entity")).groupBy("entity").agg(F.count("*").alias("n_entity"))
     total = texts.agg(F.count("*").cast("double").alias("n_texts"))
     scored = joint.join(of_term, "term").join(of_entity, "entity").join(F.broadcast(total))  # one row
     information = F.log(F.col("n_texts") / F.col("n_entity"))
@@ -126,24 +144,28 @@ def revealing_terms(near: DataFrame, found: DataFrame, texts: DataFrame, thresho
 def protect(documents: DataFrame, threshold: float = 0.8, least_contexts: int = 3, reach: int = 80) -> DataFrame:
     """``documents`` with a struct ``private``: ``base`` and ``spans`` (start, rank, end), rank being the place in :data:`KINDS`.
 
-    ``base`` are the entities found by pattern; ``spans`` adds the words near an
-    entity that disclose at least ``threshold`` of it, seen beside it in at
-    least ``least_contexts`` different surroundings. Null and empty texts have
+    ``base`` are the entities found by pattern; ``spans`` adds every occurrence,
+    in any document, of the words that disclose at least ``threshold`` of an
+    entity, seen with it in at least ``least_contexts`` different surroundings
+    (``reach`` characters on both sides of the entity). Null and empty texts have
     no spans. Rows are told apart by id and text, so repeated rows and null ids
     get their own result.
     """
     key = F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "text")
     marked = documents.select(F.struct(*documents.columns).alias("row"), key.alias("text_key"), entities(F.col("text")).alias("base"))
-    # Only texts with an entity are looked at again.
+    # Only texts with an entity can show what goes with it.
     found = stored(documents.select(key.alias("text_key"), F.col("text").alias("body"), entities(F.col("text")).alias("base"))
                    .where(F.size("base") > 0), "texts-with-entities")
-    near = nearby_words(found, reach)
-    revealing = stored(revealing_terms(near, found, documents, threshold, least_contexts), "revealing-terms")
-    extra = near.join(revealing, ["entity", "term"]).groupBy("text_key").agg(F.collect_set(
-        F.struct("start", F.lit(KINDS.index("term")).alias("rank"), "end")).alias("extra"))
+    revealing = stored(revealing_terms(found, documents, threshold, least_contexts, reach).select("term").distinct(), "revealing-terms")
+    written = documents.select(key.alias("text_key"), F.explode(written_words(F.col("text"))).alias("form")).withColumn("term", F.lower("form"))
+    forms = written.join(broadcast_if_small(revealing), "term").groupBy("text_key").agg(F.array_join(F.collect_set("form"), "|").alias("forms"))
+
     bare = F.transform("base", lambda e: F.struct(e["start"].alias("start"), e["rank"].alias("rank"), e["end"].alias("end")))
-    both = F.when(F.col("extra").isNull(), bare).otherwise(F.sort_array(F.concat(bare, "extra")))
-    return marked.join(stored(extra, "revealing-spans"), "text_key", "left").select(
+    places = matches(F.col("row.text"), F.concat(F.lit(r"(?<!\p{L})(?:"), "forms", F.lit(r")(?!\p{L})")))
+    outside = F.filter(places, lambda m: ~F.exists("base", lambda e: (e["start"] < m["end"]) & (m["start"] < e["end"])))
+    extra = F.transform(outside, lambda m: F.struct(m["start"].alias("start"), F.lit(KINDS.index("term")).alias("rank"), m["end"].alias("end")))
+    both = F.when(F.col("forms").isNull(), bare).otherwise(F.sort_array(F.concat(bare, extra)))
+    return marked.join(stored(forms, "revealing-forms"), "text_key", "left").select(
         *[F.col("row")[c].alias(c) for c in documents.columns if c != "private"], F.struct(bare.alias("base"), both.alias("spans")).alias("private"))
 
 

@@ -135,6 +135,17 @@ def test_private_spans(spark, odd, empty):
     assert "moonbase" not in got[704]["text"] and privacy.protect(empty).count() == 0
 
 
+def test_words_far_from_an_entity_reveal_it(spark, odd):
+    # Names and addresses are made up.
+    texts = [f"Moonbase {prose(i, 60)} zoe@lighthouse.example {prose(i + 50, 60)} the MOONBASE" for i in range(4)]
+    texts += ["a moonbase, and moonbases", "this lighthouse is no address", *[prose(i, 30) for i in range(100, 140)]]
+    df = odd.union(spark.createDataFrame(rows_of(enumerate(texts, 800)), SCHEMA))
+    got = {r["doc_id"]: r["text"] for r in privacy.sanitised(privacy.protect(df)).collect()}
+    for i in range(4):
+        assert got[800 + i] == f"[REMOVED] {prose(i, 60)} [EMAIL] {prose(i + 50, 60)} the [REMOVED]"
+    assert got[804] == "a [REMOVED], and moonbases" and got[805] == texts[5]
+
+
 def test_web_archive_round_trip(spark, tmp_path):
     trap = "x WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\nWARC/1.1\r\n tail"
     pages = [(3, "http://a/1", "same é"), (1, "http://a/2", "same é"), (2, None, "same é"), (4, "u\r\nv", None), (5, "", ""), (6, "z", trap), (7, "z", "é" * 50_000), (8, "z", trap)]
