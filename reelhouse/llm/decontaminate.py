@@ -58,18 +58,23 @@ def find_items(documents: DataFrame, items: DataFrame, width: int = 5, containme
     """(doc_id, item_id, containment) of every item of which a document holds the asked share.
 
     Texts are compared as lower-case words; an item of fewer than ``width``
-    words is found only in a document with exactly these words. Null or empty
-    texts and rows without an id take no part; repeated rows are one document.
+    words is a single shingle, so a document holds it if these words stand in it
+    in a row. Null or empty texts and rows without an id take no part; repeated
+    rows are one document.
     """
     documents, items = documents.where("doc_id is not null"), items.where("item_id is not null")
     sketch = stored(sketches(items, width, containment), "item-sketches")
-    found = with_words(documents, "doc_id").select("doc_id", F.explode(shingle_hashes(F.col("words"), width)).alias("hash"))
+    # Short items need document shingles of their own length; at most ``width - 1`` lengths can occur.
+    short = with_words(items, "item_id").select(F.size("words").alias("n")).where(F.col("n").between(1, width - 1)).distinct()
+    widths = [width, *sorted(r["n"] for r in short.collect())]
+    in_all_widths = lambda cut: F.concat(*[cut(F.col("words"), w) for w in widths])
+    found = with_words(documents, "doc_id").select("doc_id", F.explode(in_all_widths(shingle_hashes)).alias("hash"))
     candidates = stored(found.join(broadcast_if_small(sketch), "hash").select("doc_id", "item_id").distinct(), "item-candidates")
 
     of_items = with_words(items, "item_id").select("item_id", F.explode(shingles(F.col("words"), width)).alias("shingle")).distinct()
     sizes = of_items.groupBy("item_id").agg(F.count("*").alias("n_shingles"))
     suspects = documents.join(broadcast_if_small(candidates.select("doc_id").distinct()), "doc_id", "left_semi")
-    held = with_words(suspects, "doc_id").select("doc_id", F.explode(shingles(F.col("words"), width)).alias("shingle")).distinct()
+    held = with_words(suspects, "doc_id").select("doc_id", F.explode(in_all_widths(shingles)).alias("shingle")).distinct()
     shared = (candidates.join(of_items, "item_id").join(held, ["doc_id", "shingle"])
               .groupBy("doc_id", "item_id").agg(F.count("*").alias("n_shared")))
     share = F.col("n_shared") / F.col("n_shingles")

@@ -122,6 +122,14 @@ def test_benchmark_items_are_found_in_long_documents(spark, odd, empty):
     assert decontaminate.find_items(empty, tests).count() == decontaminate.find_items(docs, tests.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_inside_documents(spark, odd):
+    items = spark.createDataFrame([(1, "Zebra!"), (2, "two zebras"), (3, "who has four stripes"), (4, "stripes four has"), (5, prose(50, 40))], "item_id long, text string")
+    texts = ["a zebra, " + prose(60, 90), prose(61, 90) + " Two\nZEBRAS " + prose(62, 9), "so who has four stripes?", "two", "zebra"]
+    docs = odd.union(spark.createDataFrame(rows_of(enumerate(texts, 600)), SCHEMA))
+    got = {(r["doc_id"], r["item_id"], r["containment"]) for r in decontaminate.find_items(docs, items).collect()}
+    assert got == {(600, 1, 1.0), (601, 2, 1.0), (602, 3, 1.0), (604, 1, 1.0)}
+
+
 def test_private_spans(spark, odd, empty):
     # Addresses and numbers are made up.
     texts = ["write to a.b@mail.example.com_x@y.org, or +1 (555) 010-0199.", "4111 1111 1111 1111 and 4111-1111-1111-1112, 1.2.3.4.5 256.1.1.1 000.1.02.3",
