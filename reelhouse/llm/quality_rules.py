@@ -20,23 +20,28 @@ STOP_WORDS = (
     "auf", "das", "dem", "den", "der", "des", "die", "ein", "eine", "ist", "mit", "nicht", "sich", "und", "von", "zu",
     "al", "como", "con", "de", "del", "el", "la", "las", "los", "no", "para", "por", "que", "se", "su", "una", "y",
 )
+STOP_WORD_LANGUAGES = ("en", "fr", "de", "es")
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A document breaks the rule if ``measure`` is under ``least`` or over ``most``."""
+    """A document breaks the rule if ``measure`` is under ``least`` or over ``most``.
+
+    With ``languages``, texts known to be in any other language can't break it.
+    """
 
     name: str
     measure: str
     least: float | None = None
     most: float | None = None
+    languages: tuple[str, ...] = ()
 
 
 #: Ratios are shares of words or of lines that hold a word.
 THRESHOLDS = (
     Rule("mean_word_length", "mean_word_length", 2, 20),
     Rule("symbols", "symbols_per_word", most=0.1),
-    Rule("stop_words", "stop_word_ratio", least=0.02),
+    Rule("stop_words", "stop_word_ratio", least=0.02, languages=STOP_WORD_LANGUAGES),
     Rule("repeated_lines", "dup_line_ratio", most=0.5),
 )
 
@@ -81,23 +86,30 @@ def measure(documents: DataFrame, text: str = "text") -> DataFrame:
                     F.size(ls).cast("long").alias("n_lines"),
                     (F.size(ls) - F.size(F.array_distinct(ls))).cast("long").alias("n_dup_lines"),
                     repeated_window_words(w).cast("long").alias("n_repeat_words"),
-                    F.size(F.filter(w, lambda x: x.isin(*dict.fromkeys(STOP_WORDS)))).cast("long").alias("n_stop_words"))
+                    F.size(F.filter(w, lambda x: F.lower(x).isin(*dict.fromkeys(STOP_WORDS)))).cast("long").alias("n_stop_words"))
             .withColumns({"mean_word_length": share("word_chars", "n_words"), "symbols_per_word": share("n_symbols", "n_words"),
                           "stop_word_ratio": share("n_stop_words", "n_words"), "dup_line_ratio": share("n_dup_lines", "n_lines")}))
 
 
 def judge(documents: DataFrame, rules: tuple[Rule, ...] = THRESHOLDS, text: str = "text",
-          min_words: int = 50, max_repeat_percent: int = 50) -> DataFrame:
+          min_words: int = 50, max_repeat_percent: int = 50, language: str = "lang") -> DataFrame:
     """``documents`` with a struct column ``quality``: measures, ``base_failed``, ``broken_rules`` and ``kept``.
 
     A text is rejected outright (``base_failed``) with fewer than ``min_words``
     words or more than ``max_repeat_percent`` % of its words in repeated
     three-word windows; otherwise it is kept if it breaks no rule. A null or
-    empty text has no words and is rejected. Other columns, also repeated rows,
+    empty text has no words and is rejected. ``language`` names the column of
+    language codes (``en``, ``en-GB``), if the table has one. Other columns, also repeated rows,
     pass through; an existing column named ``quality`` is replaced.
     """
-    broken = [F.when((F.lit(False) if r.least is None else F.col(r.measure) < r.least)
-                     | (F.lit(False) if r.most is None else F.col(r.measure) > r.most), F.lit(r.name)) for r in rules]
+    def applies(rule: Rule) -> Column:
+        if not rule.languages or language not in documents.columns:
+            return F.lit(True)
+        code = F.lower(F.regexp_extract(F.col("row")[language].cast("string"), "^[A-Za-z]*", 0))
+        return F.coalesce(code.isin("", *rule.languages), F.lit(True))
+
+    broken = [F.when(applies(r) & ((F.lit(False) if r.least is None else F.col(r.measure) < r.least)
+                                   | (F.lit(False) if r.most is None else F.col(r.measure) > r.most)), F.lit(r.name)) for r in rules]
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     measured = measure(documents, text)
     counts = [c for c in measured.columns if c != "row"]
@@ -112,12 +124,12 @@ def keep_good(documents: DataFrame, rules: tuple[Rule, ...] = THRESHOLDS) -> Dat
     # The always true part is no fixed expression for Spark, so the filter stays above the projection; pushed
     # below it, it would split the text again for every window.
     kept = F.col("quality.kept") & (F.spark_partition_id() >= 0)
-    packed = documents.select(F.struct(*documents.columns).alias("document"), F.col("text"))
+    packed = documents.select(F.struct(*documents.columns).alias("document"), *[c for c in ("text", "lang") if c in documents.columns])
     return judge(packed, rules).select("document", kept.alias("kept")).where("kept").select("document.*")
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measures and verdict of every document."""
-    judged = judge(read_table(spark, source_dir, "documents").select("doc_id", "text"))
+    judged = judge(read_table(spark, source_dir, "documents").select("doc_id", "text", "lang"))
     return judged.select("doc_id", *[F.col(f"quality.{c}") for c in (
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "broken_rules")])

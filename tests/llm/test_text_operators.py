@@ -64,6 +64,15 @@ def test_quality_counts(odd, empty):
     assert quality_rules.judge(empty).count() == 0
 
 
+def test_stop_words_in_capitals_and_other_languages(spark):
+    foreign = " ".join(f"sana{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60))
+    rows = [(1, prose(1, 80).upper(), "en"), (2, foreign, "fi"), (3, foreign, "en-GB"), (4, foreign, None), (5, foreign + " #" * 30, "fi")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    broken = {r["doc_id"]: r["quality"]["broken_rules"] for r in quality_rules.judge(docs).collect()}
+    assert broken == {1: [], 2: [], 3: ["stop_words"], 4: ["stop_words"], 5: ["symbols"]}
+    assert {r["doc_id"] for r in quality_rules.keep_good(docs).collect()} == {1, 2}
+
+
 def test_shared_lines_stay_in_the_last_document(odd, empty):
     texts = {r["doc_id"]: r["text"] for r in odd.where("doc_id is not null").collect()}
     key = lambda line: re.sub(r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "", line).encode().lower().decode()
