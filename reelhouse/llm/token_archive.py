@@ -26,6 +26,7 @@ from reelhouse.llm.shared import read_table, small_batches, worker_state
 from reelhouse.sources.store import warehouse_root
 
 FIRST_SYMBOL = 1 << 24  # ids are smaller, new symbols start here
+PAYING_USES = 4  # a rule takes the room of four symbols
 BLOCK_SCHEMA = ("shard int, block int, shard_start long, n_ids long, doc_ids array<long>, lengths array<int>, "
                 "levels array<int>, rules binary, spans binary, symbols binary")
 
@@ -65,32 +66,37 @@ class Grammar:
         return seq[start - begin:stop - begin]
 
 
-def compress(ids: np.ndarray, rounds: int = 4, least_share: float = 1 / 4096) -> Grammar:
-    """Re-Pair in rounds: each replaces all pairs that hold at least ``least_share`` of the sequence.
+def compress(ids: np.ndarray) -> Grammar:
+    """Re-Pair in rounds, until no pair can be replaced often enough to pay for its rule.
 
-    Where frequent pairs overlap, the more frequent one is replaced; the other
-    is counted anew in the next round.
+    Each round replaces all pairs above a count that halves from round to round,
+    so frequent pairs come first. Where pairs overlap, the more frequent one is
+    replaced; the other is counted anew in the next round.
     """
     seq, rules, spans, levels = ids.astype(np.int32), [np.zeros((0, 2), np.int32)], np.zeros(0, np.int64), []
-    for _ in range(rounds):
-        least = max(4, int(len(seq) * least_share))
-        if len(seq) < 2 * least:
-            break
+    least = max(PAYING_USES, len(seq) // 4096)
+    while len(seq) > PAYING_USES:
         left, right = seq[:-1], seq[1:]
         slot = (left.astype(np.uint32) * np.uint32(2654435761) ^ right.astype(np.uint32) * np.uint32(2246822519)) >> np.uint32(12)
-        maybe = np.flatnonzero(np.bincount(slot, minlength=1 << 20)[slot] >= least)  # a slot counts its pairs together
+        places, same = np.arange(len(left)), left == right
+        overlaps = same & ((places - np.maximum.accumulate(np.where(same, -1, places))) % 2 == 0)  # every second pair in a run of one symbol
+        maybe = np.flatnonzero((np.bincount(slot, minlength=1 << 20)[slot] >= least) & ~overlaps)  # a slot counts its pairs together
         pairs, which, n = np.unique(left[maybe].astype(np.int64) << 32 | right[maybe], return_inverse=True, return_counts=True)
-        kept = n >= least
-        if not kept.any():
-            break
         rank = np.zeros(len(pairs), np.int64)
-        rank[kept] = np.argsort(np.argsort(n[kept], kind="stable"), kind="stable") + 1
+        rank[n >= least] = np.argsort(np.argsort(n[n >= least], kind="stable"), kind="stable") + 1
         at = np.zeros(len(seq) + 1, np.int64)  # of the pair that starts one to the left
         at[maybe + 1] = rank[which]
         chosen = np.flatnonzero((at[1:-1] > at[:-2]) & (at[1:-1] >= at[2:]))
-        number = np.cumsum(kept) - 1 + len(spans)
+        uses = np.bincount(at[chosen + 1], minlength=len(pairs) + 1)
+        kept = (rank > 0) & (uses[rank] >= PAYING_USES)
+        last, least = least == PAYING_USES, max(PAYING_USES, least // 2)
+        if not kept.any():
+            if last:
+                break
+            continue
         new = np.zeros(len(pairs) + 1, np.int32)
-        new[rank[kept]] = number[kept] + FIRST_SYMBOL
+        new[rank[kept]] = np.arange(kept.sum()) + len(spans) + FIRST_SYMBOL
+        chosen = chosen[new[at[chosen + 1]] > 0]
         made = np.stack([pairs[kept] >> 32, pairs[kept] & 0xFFFFFFFF], 1).astype(np.int32)
         size = np.ones(made.shape, np.int64)
         size[made >= FIRST_SYMBOL] = spans[made[made >= FIRST_SYMBOL] - FIRST_SYMBOL]

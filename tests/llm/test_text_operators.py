@@ -248,6 +248,14 @@ def test_token_archive_round_trip(spark, odd, empty, tmp_path):
     assert len(packed.symbols) < len(ids) * 0.6 and (packed.ids(777, 9_999) == ids[777:9_999]).all() and (packed.ids() == ids).all()
 
 
+def test_token_pairs_are_replaced_until_none_is_frequent():
+    rng = random.Random(2)
+    for ids in (rng.choices(range(6), k=20_000), [*range(64)] * 100, [7] * 5_001, [1, 2, 2] * 900 + [3], [5], []):
+        packed = token_archive.compress(np.array(ids, np.int32))
+        left = Counter(zip(packed.symbols.tolist(), packed.symbols[1:].tolist()))
+        assert all(n < 4 for (a, b), n in left.items() if a != b) and packed.ids().tolist() == ids
+
+
 def test_pipeline_stages(spark, odd, empty, tmp_path):
     docs = odd.union(spark.createDataFrame(rows_of([(800, prose(60, 300) + " " + prose(61, 40))]), SCHEMA))
     spark.createDataFrame([(1, prose(61, 40))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
