@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.joins import join_null_safe
 from ..operators.keys import first_per_key
 from ..operators.merge import image_diff, upsert
 from . import config, gold
@@ -37,7 +38,7 @@ def user_snapshot(s: Silver) -> DataFrame:
 
 def subscription_snapshot(s: Silver) -> DataFrame:
     """Subscriptions as of a load, paired with that load's users; latest row per (id, e-mail)."""
-    latest = s.with_users(s.latest_users())
+    latest = s.with_tables(users=s.latest_users())
     return first_per_key(latest.subscriptions, ["source_subscription_id", "email"],
                          "raw_subscription_id", descending=True)
 
@@ -94,6 +95,54 @@ def stamp_updated_rows(before: DataFrame, after: DataFrame, first_load: dt.datet
                     F.when(known & same, first).otherwise(second).alias("updated_at"))
 
 
+#: Entities that keep their stamps from load to load: key, and the columns whose change counts.
+STAMPED = {
+    "subscriptions": (["source_subscription_id", "email"], SUBSCRIPTION_FIELDS),
+    "content": (["source_content_id"], CONTENT_FIELDS),
+    "subscription_plans": (["plan_name"], ["plan_name"]),
+    "playlists": (["playlist_id"], ["playlist_id", "changed_at"]),
+}
+
+
+def stamp_load(stored: DataFrame | None, snapshot: DataFrame, keys: list[str], fields: list[str], load: dt.datetime) -> DataFrame:
+    """``snapshot`` with the stamps it has after a load at time ``load``.
+
+    ``stored`` is the stamped table of the load before, if any. A known entity
+    keeps its ``created_at``, and without a change also its ``updated_at``, so
+    the same load applied twice changes no stamp.
+    """
+    now = F.lit(load).cast("timestamp")
+    if stored is None:
+        return snapshot.withColumns({"created_at": now, "updated_at": now})
+    rest = [c for c in fields if c not in keys]
+    image = lambda: F.struct(F.lit(0), *rest)
+    known = stored.select(*keys, image().alias("_old"), F.col("created_at").alias("_created"), F.col("updated_at").alias("_updated"))
+    joined = join_null_safe(snapshot, known, keys, "left")
+    same = F.col("_old").eqNullSafe(image())
+    return joined.select(*snapshot.columns, F.coalesce("_created", now).alias("created_at"),
+                         F.when(same, F.col("_updated")).otherwise(now).alias("updated_at"))
+
+
+def entity_snapshots(s: Silver, playlists: DataFrame) -> dict[str, DataFrame]:
+    """The entities of a load under the names of :data:`STAMPED`.
+
+    A playlist's contents are its owner's; only the time of its last change counts.
+    """
+    return {"subscriptions": subscription_snapshot(s), "content": content_snapshot(s), "subscription_plans": s.plans,
+            "playlists": playlists.withColumn("changed_at", F.col("updated_at")).drop("created_at", "updated_at")}
+
+
+def stamped_entities(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, source_id, email, created_at, updated_at) over the stamped tables."""
+    out = None
+    for name, df in tables.items():
+        key = STAMPED[name][0]
+        email = F.col("email") if "email" in key else F.lit(None).cast("string")
+        part = df.select(F.lit(name).alias("table_name"), F.col(key[0]).cast("string").alias("source_id"), email.alias("email"), "created_at", "updated_at")
+        out = part if out is None else out.union(part)
+    return out
+
+
 def operation_log(histories: dict[str, DataFrame], schema_name: str = "silver",
                   user_db: str = config.ETL_ACTOR) -> DataFrame:
     """Affected rows per (table, operation) over the given change histories."""

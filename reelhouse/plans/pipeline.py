@@ -22,8 +22,8 @@ from types import SimpleNamespace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.keys import assign_keys
-from ..operators.merge import upsert
+from ..operators.keys import assign_keys, first_per_key
+from ..operators.merge import update_from, upsert
 from ..sources.feeds import FEED_IDS, FEED_SCHEMAS, SIDE_SCHEMAS, RawFeeds, read_table
 from ..sources.store import TableStore
 from . import audit, config, gold, marts
@@ -313,6 +313,32 @@ def merge_user_dimension(store: TableStore, old: DataFrame, latest: DataFrame, f
     return store.publish(GOLD, "dim_users", merged, unique_key=["email"])
 
 
+def stamp_entities(store: TableStore, snapshots: dict[str, DataFrame], load) -> DataFrame:
+    """Store each entity table of a load with its creation and update times; report them all.
+
+    Stamps are carried over from the stored tables, so every load needs only its own snapshot.
+    """
+    stamped = {}
+    for name, snapshot in snapshots.items():
+        keys, fields = audit.STAMPED[name]
+        table = f"{name}_stamped"
+        before = store.read(SILVER, table) if store.exists(SILVER, table) else None
+        stamped[name] = store.publish(SILVER, table, audit.stamp_load(before, snapshot, keys, fields, load), unique_key=keys)
+    return audit.stamped_entities(stamped)
+
+
+def correct_catalog(store: TableStore, stored: DataFrame, sent_again: DataFrame) -> DataFrame:
+    """Correct the stored catalog in place from items that were sent again, and publish it.
+
+    Of several corrections of a content id the last one landed counts. It
+    replaces every described value, also with NULL. No item is added or removed.
+    """
+    latest = first_per_key(sent_again, ["source_content_id"], "raw_catalog_id", descending=True)
+    described = [c for c in audit.CONTENT_FIELDS if c != "source_content_id"]
+    return store.publish(SILVER, "content", update_from(stored, latest, ["source_content_id"], described, matched_col="corrected")
+                         .select("raw_catalog_id", *audit.CONTENT_FIELDS, "corrected"), unique_key=["raw_catalog_id"])
+
+
 def append_history(store: TableStore, table: str, history: DataFrame) -> DataFrame:
     """Append change rows to the history of ``table`` and return the whole history."""
     store.append("audit", f"{table}_history", history)

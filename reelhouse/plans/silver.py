@@ -46,10 +46,10 @@ class Silver:
         self.spark = raw.registrations.sparkSession
         self._plans = plans or config.PLANS
 
-    def with_users(self, users: DataFrame) -> "Silver":
-        """The same Silver derivation, with ``users`` standing for the user table."""
+    def with_tables(self, **tables: DataFrame) -> "Silver":
+        """The same Silver derivation, with the given tables (``users=...``) standing for derived ones."""
         other = Silver(self.raw, self._plans)
-        other.__dict__["users"] = users
+        other.__dict__.update(tables)
         return other
 
     # ------------------------------------------------------------------ lookups
@@ -81,23 +81,28 @@ class Silver:
             F.when(plan.isin(list(self._plans)), plan).alias("plan_name"),
             ts.alias("registration_ts"),
             F.lit(True).alias("active"),
+            F.col("fecha_ingesta").alias("landed_at"),
             F.when(F.col("nombre").isNull(), F.lit("null_name"))
              .when(F.col("email").isNull(), F.lit("null_email"))
              .when(F.col("fecha_registro").isNotNull() & ts.isNull(), F.lit("bad_registration_ts"))
              .alias("_reject"),
         )
 
+    def accepted_registrations(self) -> DataFrame:
+        """Every registration that can become a user, with its landing time."""
+        return self._typed_users().where(F.col("_reject").isNull()).drop("_reject")
+
     @cached_property
     def users(self) -> DataFrame:
         """One user per e-mail address; the lowest landing id wins."""
-        ok = self._typed_users().where(F.col("_reject").isNull()).drop("_reject")
+        ok = self.accepted_registrations().drop("landed_at")
         return first_per_key(ok, ["email"], "raw_id").select(
             "email", "raw_id", "source_user_id", "full_name", "country_name", "plan_name",
             "registration_ts", "active")
 
     def latest_users(self) -> DataFrame:
         """One user per e-mail address with the values of its latest record (highest landing id)."""
-        ok = self._typed_users().where(F.col("_reject").isNull()).drop("_reject")
+        ok = self.accepted_registrations().drop("landed_at")
         return first_per_key(ok, ["email"], "raw_id", descending=True).select(
             "email", "raw_id", "source_user_id", "full_name", "country_name", "plan_name",
             "registration_ts", "active")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions import cleanse as C
-from .plans import audit, gold, marts, pipeline, reports
+from .plans import audit, gold, history, identities, marts, pipeline, quality, reports, usage
 from .plans.silver import Silver
 from .sources.feeds import RawFeeds, read_table
 from .sources.session import configure
@@ -300,6 +300,44 @@ def check_constraints(spark, source_dir):
     return audit.check_constraints(silver(spark, source_dir))
 
 
+def check_column_rules(spark, source_dir):
+    return quality.check_column_rules(silver(spark, source_dir))
+
+
+def reconcile_layers(spark, source_dir):
+    """Events are stored first: their facts and their account then read one copy."""
+    s, store = silver(spark, source_dir), _store(spark)
+    s = s.with_tables(sessions=store.publish("silver", "streaming_sessions", s.sessions))
+    return quality.reconcile_layers(s.with_tables(sessions=s.sessions, impressions=store.publish("silver", "ad_impressions", s.impressions)))
+
+
+# ------------------------------------------------------- users and subscriptions
+def dim_users_history(spark, source_dir):
+    store = _store(spark)
+    return store.publish("gold", "dim_users_history", history.dim_users_history(silver(spark, source_dir)), unique_key=["email", "version"])
+
+
+def engagement_by_plan_held(spark, source_dir):
+    return history.engagement_by_plan_held(silver(spark, source_dir))
+
+
+def resolve_user_identities(spark, source_dir):
+    configure(spark)
+    return identities.resolve_user_identities(read_table(spark, source_dir, "user_registrations"))
+
+
+def peak_concurrent_sessions(spark, source_dir):
+    return usage.peak_concurrent_sessions(silver(spark, source_dir))
+
+
+def retention_cohorts(spark, source_dir):
+    return usage.retention_cohorts(silver(spark, source_dir))
+
+
+def subscription_movements(spark, source_dir):
+    return usage.subscription_movements(silver(spark, source_dir))
+
+
 # ------------------------------------------------------------------ pipelines
 def land_raw_feeds(spark, source_dir):
     return pipeline.land_raw_feeds(spark, source_dir, _store(spark))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -102,21 +103,21 @@ class RawFeeds:
             playlist_items=read_table(spark, source_dir, "playlist_items") if with_playlists else None,
         )
 
-    def landed_before(self, cutoff) -> "RawFeeds":
-        """The feeds as they stood before ``cutoff`` (a timestamp literal or Column)."""
+    def _landed(self, condition) -> "RawFeeds":
+        return replace(self, **{feed: getattr(self, feed).filter(condition) for feed in
+                                ("registrations", "catalog", "logs", "impressions", "subscriptions")})
+
+    def landed_before(self, cutoff: datetime) -> "RawFeeds":
+        """The feeds as they stood before ``cutoff``; side tables stay whole."""
         from pyspark.sql import functions as F
 
-        c = F.lit(cutoff) if not hasattr(cutoff, "_jc") else cutoff
-        return RawFeeds(
-            registrations=self.registrations.filter(F.col("fecha_ingesta") < c),
-            catalog=self.catalog.filter(F.col("fecha_ingesta") < c),
-            logs=self.logs.filter(F.col("fecha_ingesta") < c),
-            impressions=self.impressions.filter(F.col("fecha_ingesta") < c),
-            subscriptions=self.subscriptions.filter(F.col("fecha_ingesta") < c),
-            countries=self.countries,
-            playlists=self.playlists,
-            playlist_items=self.playlist_items,
-        )
+        return self._landed(F.col("fecha_ingesta") < F.lit(cutoff))
+
+    def landed_since(self, cutoff: datetime) -> "RawFeeds":
+        """The rows that landed at ``cutoff`` or later; side tables stay whole."""
+        from pyspark.sql import functions as F
+
+        return self._landed(F.col("fecha_ingesta") >= F.lit(cutoff))
 
     def of_user(self, user_id: str) -> "RawFeeds":
         """The feeds with only one source user's events; sign-ups stay whole, as any of them may own an e-mail."""

@@ -153,3 +153,10 @@ def warehouse_root(spark: SparkSession, name: str = "warehouse") -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     base = configured.rstrip("/") if configured else local_root(spark)
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared checkpoint folder and read it back, which cuts its lineage."""
+    path = warehouse_root(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
