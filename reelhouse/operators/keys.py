@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -58,6 +58,22 @@ def assign_keys(rows: DataFrame, key: str, id_col: str, start: int,
     return kept.unionByName(numbered)
 
 
+def carry_ids(known: DataFrame, current: DataFrame, key: str, id_col: str, owner: Column) -> DataFrame:
+    """``known`` (``key``, ``id_col``) with ids of vanished keys moved to new keys of the same ``owner``.
+
+    An event that waited for its session has another key once it is paired. Its
+    first new key takes over the id of its first vanished one, and so on; keys
+    that find no id to take over are left to :func:`assign_keys`.
+    """
+    place = F.row_number().over(Window.partitionBy("_owner").orderBy(key))
+    numbered = lambda df: df.withColumn("_owner", owner).withColumn("_place", place)
+    gone = numbered(known.select(key, id_col).join(current.select(key), key, "left_anti"))
+    fresh = numbered(current.select(key).join(known.select(key), key, "left_anti"))
+    moved = gone.withColumnRenamed(key, "_old").join(fresh, ["_owner", "_place"]).select("_old", F.col(key).alias("_new"))
+    return (known.select(key, id_col).join(moved, F.col(key) == F.col("_old"), "left")
+            .select(F.coalesce("_new", key).alias(key), id_col))
+
+
 def _number_in_order(new: DataFrame, key: str, id_col: str, base,
                      partitions: int | None) -> DataFrame:
     """Number the distinct ``key`` values of ``new`` as ``base + rank`` (1-based, ascending)."""

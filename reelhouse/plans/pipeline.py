@@ -22,7 +22,7 @@ from types import SimpleNamespace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.keys import assign_keys, first_per_key
+from ..operators.keys import assign_keys, carry_ids, first_per_key
 from ..operators.merge import update_from, upsert
 from ..sources.feeds import FEED_IDS, FEED_SCHEMAS, SIDE_SCHEMAS, RawFeeds, read_table
 from ..sources.store import TableStore
@@ -61,6 +61,9 @@ SURROGATE_IDS = {
                            "session_raw_log_id"), {"ignoreNullFields": "false"}))),
 }
 
+#: Tables whose rows can be paired anew by a later load: what part of the key names the event behind the row.
+ID_OWNERS = {"ad_impressions": lambda: F.substring("_nk", 1, 20)}
+
 #: Event tables stored partitioned by UTC date: table -> (date column, time column, layout key).
 EVENT_DATES = {
     "streaming_sessions": ("start_date", "start_ts", "raw_log_id"),
@@ -166,6 +169,8 @@ def _with_ids(store: TableStore, table: str, df: DataFrame) -> DataFrame:
     existing = store.read(SILVER, f"keys_{table}") if store.exists(SILVER, f"keys_{table}") else None
     if existing is not None and existing.limit(1).count() == 0:
         existing = None
+    if existing is not None and table in ID_OWNERS:
+        existing = carry_ids(existing, keyed.select("_nk").distinct(), "_nk", id_col, ID_OWNERS[table]())
     ids = assign_keys(keyed, "_nk", id_col, config.ID_STARTS[table], existing=existing)
     all_ids = ids.select("_nk", id_col)
     if existing is not None:
@@ -365,10 +370,8 @@ def apply_snapshot_changes(spark: SparkSession, store: TableStore, before: Silve
         "content": audit.change_history_content(before, after, changed_at),
     }
     for table, h in histories.items():
-        store.replace_partitions("audit", f"{table}_history", h.withColumn("batch_id", F.lit(batch_id)),
-                                 ["batch_id"])
-    stored = {t: store.read_partitioned("audit", f"{t}_history").where(F.col("batch_id") == batch_id)
-              for t in histories}
+        store.replace_part("audit", f"{table}_history", h, "batch_id", batch_id)
+    stored = {t: store.read_parts("audit", f"{t}_history").where(F.col("batch_id") == batch_id) for t in histories}
     builders = [("monthly_user_activity", marts.monthly_user_activity(after, keep_exact=True)),
                 ("genre_popularity", marts.genre_popularity(after, keep_exact=True)),
                 ("ad_metrics", marts.ad_metrics(after)),

@@ -15,6 +15,7 @@ import os
 import time
 import uuid
 from collections.abc import Sequence
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,14 +125,12 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.path(layer, name)}/{version}")
 
+    def replace_part(self, layer: str, name: str, df: DataFrame, column: str, value: str) -> None:
+        """Make ``df`` the only rows of a table with ``column`` = ``value``; without rows that part is empty."""
+        df.drop(column).write.mode("overwrite").parquet(f"{self.path(layer, name)}/parts/{column}={quote(value, safe='')}")
 
-    def replace_partitions(self, layer: str, name: str, df: DataFrame, partition_by: Sequence[str]) -> None:
-        """Write ``df`` replacing exactly the partitions it holds (e.g. one batch's rows)."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by).parquet(f"{self.path(layer, name)}/partitioned"))
-
-    def read_partitioned(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path(layer, name)}/partitioned")
+    def read_parts(self, layer: str, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path(layer, name)}/parts")
 
 
 def local_root(spark: SparkSession, prefix: str = "run-") -> str:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelhouse.operators.components import components
+from reelhouse.operators.keys import carry_ids
 from reelhouse.plans import history, identities, pipeline, quality, usage
 from reelhouse.plans.quality import Account, ColumnRule
 from reelhouse.sources.store import TableStore
@@ -116,3 +118,41 @@ def test_stamps_are_carried_from_load_to_load(spark, store):
             ("playlists", "1", None, DAY[1], DAY[1]), ("playlists", "2", None, DAY[1], DAY[3]), ("playlists", "3", None, DAY[1], DAY[3]), ("playlists", "4", None, DAY[3], DAY[3])}
     assert rows(pipeline.stamp_entities(store, later, DAY[3])) == want
     assert rows(pipeline.stamp_entities(store, later, DAY[9])) == want  # the same load again
+
+
+def test_history_of_a_batch_is_replaced_also_by_nothing(spark, store):
+    history = spark.createDataFrame([("a@x", "INSERT")], "email string, operation_type string")
+    store.replace_part("audit", "users_history", history.limit(0), "batch_id", "b0:00")
+    assert rows(store.read_parts("audit", "users_history")) == set()
+    for batch in ("b1", "b2"):
+        store.replace_part("audit", "users_history", history, "batch_id", batch)
+    store.replace_part("audit", "users_history", history.limit(0), "batch_id", "b1")
+    assert rows(store.read_parts("audit", "users_history")) == {("a@x", "INSERT", "b2")}
+
+
+def test_ids_follow_events_that_are_paired_later(spark):
+    known = spark.createDataFrame([("e1|none", 1), ("e2|s1", 2), ("e3|none", 3)], "key string, id long")
+    current = spark.createDataFrame([("e1|s7",), ("e1|s8",), ("e2|s1",), ("e4|none",)], "key string")
+    assert rows(carry_ids(known, current, "key", "id", F.substring("key", 1, 2))) == {("e1|s7", 1), ("e2|s1", 2), ("e3|none", 3)}
+
+
+def test_daily_stream_starts_with_one_silent_feed(spark, tmp_path):
+    """The first batch brings playbacks only."""
+    from reelhouse.sources.feeds import FEED_SCHEMAS, SIDE_SCHEMAS
+    from reelhouse.streaming import live
+
+    def feed(name, *found):
+        names = (FEED_SCHEMAS | SIDE_SCHEMAS)[name].fieldNames()
+        return spark.createDataFrame([tuple(r.get(c) for c in names) for r in found], (FEED_SCHEMAS | SIDE_SCHEMAS)[name])
+
+    user = {"raw_id": 1, "user_id": "u1", "nombre": "Ana", "email": "a@x", "fecha_registro": "2025-01-01", "fecha_ingesta": DAY[0]}
+    item = {"raw_catalog_id": 1, "content_id": "c1", "titulo": "T", "tipo": "video", "fecha_ingesta": DAY[0]}
+    log = {"raw_log_id": 1, "user_id": "u1", "content_id": "c1", "timestamp_inicio": "2025-03-05 10:00:00", "timestamp_fin": "2025-03-05 11:00:00",
+           "tiempo_visto_pct": "50", "fecha_ingesta": DAY[5]}
+    for name, found in (("raw_streaming_logs", [log]), ("raw_ad_impressions", [])):
+        feed(name, *found).write.parquet(str(tmp_path / "in" / name))
+    stream = lambda name: live.read_feed_stream(spark, str(tmp_path / "in" / name), name)
+    live.maintain_daily_metrics(stream("raw_streaming_logs"), stream("raw_ad_impressions"), feed("user_registrations", user), feed("raw_catalog_data", item),
+                                feed("country_lookup"), feed("raw_subscription_data"), str(tmp_path / "out"), str(tmp_path / "state")).awaitTermination()
+    found = live.stored_daily_metrics(spark, str(tmp_path / "out")).collect()
+    assert [(r["metric_date"], r["daily_active_users"], r["total_hours_streamed"], r["total_ad_impressions"]) for r in found] == [(dt.date(2025, 3, 5), 1, 1.0, 0)]
