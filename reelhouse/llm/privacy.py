@@ -151,22 +151,29 @@ def protect(documents: DataFrame, threshold: float = 0.8, least_contexts: int =
     no spans. Rows are told apart by id and text, so repeated rows and null ids
     get their own result.
     """
-    key = F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "text")
-    marked = documents.select(F.struct(*documents.columns).alias("row"), key.alias("text_key"), entities(F.col("text")).alias("base"))
+    key = F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "text").alias("text_key")
     # Only texts with an entity can show what goes with it.
-    found = stored(documents.select(key.alias("text_key"), F.col("text").alias("body"), entities(F.col("text")).alias("base"))
+    found = stored(documents.select(key, F.col("text").alias("body"), entities(F.col("text")).alias("base"))
                    .where(F.size("base") > 0), "texts-with-entities")
     revealing = stored(revealing_terms(found, documents, threshold, least_contexts, reach).select("term").distinct(), "revealing-terms")
-    written = documents.select(key.alias("text_key"), F.explode(written_words(F.col("text"))).alias("form")).withColumn("term", F.lower("form"))
-    forms = written.join(broadcast_if_small(revealing), "term").groupBy("text_key").agg(F.array_join(F.collect_set("form"), "|").alias("forms"))
-
-    bare = F.transform("base", lambda e: F.struct(e["start"].alias("start"), e["rank"].alias("rank"), e["end"].alias("end")))
-    places = matches(F.col("row.text"), F.concat(F.lit(r"(?<!\p{L})(?:"), "forms", F.lit(r")(?!\p{L})")))
-    outside = F.filter(places, lambda m: ~F.exists("base", lambda e: (e["start"] < m["end"]) & (m["start"] < e["end"])))
+    written = documents.select(key, F.explode(written_words(F.col("text"))).alias("form")).withColumn("term", F.lower("form"))
+    forms = stored(written.join(broadcast_if_small(revealing), "term").groupBy("text_key").agg(F.array_join(F.collect_set("form"), "|").alias("forms")), "revealing-forms")
+
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), "forms", F.lit(r")(?!\p{L})"))
+    places = documents.select(key, "text").join(broadcast_if_small(forms), "text_key").select("text_key", matches(F.col("text"), pattern).alias("places"))
+    none = lambda c: F.coalesce(F.col(c), F.array())
+    bare = F.transform(none("base"), lambda e: F.struct(e["start"].alias("start"), e["rank"].alias("rank"), e["end"].alias("end")))
+    outside = F.filter(none("places"), lambda m: ~F.exists(none("base"), lambda e: (e["start"] < m["end"]) & (m["start"] < e["end"])))
     extra = F.transform(outside, lambda m: F.struct(m["start"].alias("start"), F.lit(KINDS.index("term")).alias("rank"), m["end"].alias("end")))
-    both = F.when(F.col("forms").isNull(), bare).otherwise(F.sort_array(F.concat(bare, extra)))
-    return marked.join(stored(forms, "revealing-forms"), "text_key", "left").select(
-        *[F.col("row")[c].alias(c) for c in documents.columns if c != "private"], F.struct(bare.alias("base"), both.alias("spans")).alias("private"))
+    # Spans are joined to the rows by key; texts move only if the caller asks for them.
+    spans = stored(found.select("text_key", "base").dropDuplicates(["text_key"]).join(places.dropDuplicates(["text_key"]), "text_key", "full")
+                   .select("text_key", F.struct(bare.alias("base"), F.sort_array(F.concat(bare, extra)).alias("spans")).alias("private")), "private-spans")
+    given = [c for c in documents.columns if c != "private"]
+    rows = documents.select(key, *[F.col(c).alias(f"given_{i}") for i, c in enumerate(given)])
+    nothing = F.array().cast("array<struct<start:int,rank:int,end:int>>")
+    return rows.join(spans, "text_key", "left").select(
+        *[F.col(f"given_{i}").alias(c) for i, c in enumerate(given)],
+        F.coalesce("private", F.struct(nothing.alias("base"), nothing.alias("spans"))).alias("private"))
 
 
 def sanitised(protected: DataFrame) -> DataFrame:
