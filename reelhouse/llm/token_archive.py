@@ -56,6 +56,21 @@ class Grammar:
         first, last = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left")
         begin = int(ends[first - 1]) if first else 0
         seq = self.symbols[first:last + 1]
+        # Expand each needed rule once, then copy the ids behind every symbol in one step.
+        used = np.unique(seq[seq >= FIRST_SYMBOL])
+        expanded = self._expanded(used)
+        sizes = self.sizes()[first:last + 1]
+        rule_ends = np.cumsum(self.spans[used - FIRST_SYMBOL])
+        source = np.arange(len(expanded), len(expanded) + len(seq))
+        new = seq >= FIRST_SYMBOL
+        which = np.searchsorted(used, seq[new])
+        source[new] = (rule_ends - self.spans[used - FIRST_SYMBOL])[which]
+        source += sizes - np.cumsum(sizes)
+        out = np.concatenate([expanded, seq])[np.repeat(source, sizes) + np.arange(int(sizes.sum()))]
+        return out[start - begin:stop - begin]
+
+    def _expanded(self, seq: np.ndarray) -> np.ndarray:
+        """The ids behind a sequence of symbols, undoing round by round."""
         for low in reversed([0, *self.levels[:-1]]):
             new = seq >= FIRST_SYMBOL + low
             counts = 1 + new
@@ -63,7 +78,16 @@ class Grammar:
             pairs = self.rules[seq[new] - FIRST_SYMBOL]
             seq = np.repeat(seq, counts)
             seq[at], seq[at + 1] = pairs[:, 0], pairs[:, 1]
-        return seq[start - begin:stop - begin]
+        return seq
+
+
+def _overlapping(seq: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether the pair at each place is every second one in a run of a single symbol."""
+    same = seq[at] == seq[at + 1]
+    if same.any():
+        places, equal = np.arange(len(seq) - 1), seq[:-1] == seq[1:]
+        same &= ((places - np.maximum.accumulate(np.where(equal, -1, places))) % 2 == 0)[at]
+    return same
 
 
 def compress(ids: np.ndarray) -> Grammar:
@@ -71,41 +95,55 @@ def compress(ids: np.ndarray) -> Grammar:
 
     Each round replaces all pairs above a count that halves from round to round,
     so frequent pairs come first. Where pairs overlap, the more frequent one is
-    replaced; the other is counted anew in the next round.
+    replaced; the other is counted anew in the next round. Once the count stays
+    the same, only pairs beside new symbols and pairs that lost to others can
+    have become replaceable, so only those are looked at.
     """
     seq, rules, spans, levels = ids.astype(np.int32), [np.zeros((0, 2), np.int32)], np.zeros(0, np.int64), []
-    least = max(PAYING_USES, len(seq) // 4096)
+    least, live = max(PAYING_USES, len(seq) // 4096), None
     while len(seq) > PAYING_USES:
-        left, right = seq[:-1], seq[1:]
-        slot = (left.astype(np.uint32) * np.uint32(2654435761) ^ right.astype(np.uint32) * np.uint32(2246822519)) >> np.uint32(12)
-        places, same = np.arange(len(left)), left == right
-        overlaps = same & ((places - np.maximum.accumulate(np.where(same, -1, places))) % 2 == 0)  # every second pair in a run of one symbol
-        maybe = np.flatnonzero((np.bincount(slot, minlength=1 << 20)[slot] >= least) & ~overlaps)  # a slot counts its pairs together
-        pairs, which, n = np.unique(left[maybe].astype(np.int64) << 32 | right[maybe], return_inverse=True, return_counts=True)
-        rank = np.zeros(len(pairs), np.int64)
+        at = np.arange(len(seq) - 1) if live is None else live
+        slot = (seq[at].astype(np.uint32) * np.uint32(2654435761) ^ seq[at + 1].astype(np.uint32) * np.uint32(2246822519)) >> np.uint32(12)
+        at = at[np.bincount(slot, minlength=1 << 20)[slot] >= least]  # a slot counts its pairs together
+        at = at[~_overlapping(seq, at)]
+        pairs, which, n = np.unique(seq[at].astype(np.int64) << 32 | seq[at + 1], return_inverse=True, return_counts=True)
+        rank = np.zeros(len(pairs), np.int32)
         rank[n >= least] = np.argsort(np.argsort(n[n >= least], kind="stable"), kind="stable") + 1
-        at = np.zeros(len(seq) + 1, np.int64)  # of the pair that starts one to the left
-        at[maybe + 1] = rank[which]
-        chosen = np.flatnonzero((at[1:-1] > at[:-2]) & (at[1:-1] >= at[2:]))
-        uses = np.bincount(at[chosen + 1], minlength=len(pairs) + 1)
-        kept = (rank > 0) & (uses[rank] >= PAYING_USES)
+        frequent = rank[which] > 0
+        at, which = at[frequent], which[frequent]
+        own = rank[which]
+        near = np.zeros(len(seq) + 1, np.int32)  # rank of the pair that starts one to the left
+        near[at + 1] = own
+        wins = (own > near[at]) & (own >= near[at + 2])
+        kept = np.bincount(which[wins], minlength=len(pairs)) >= PAYING_USES
         last, least = least == PAYING_USES, max(PAYING_USES, least // 2)
         if not kept.any():
             if last:
                 break
             continue
-        new = np.zeros(len(pairs) + 1, np.int32)
-        new[rank[kept]] = np.arange(kept.sum()) + len(spans) + FIRST_SYMBOL
-        chosen = chosen[new[at[chosen + 1]] > 0]
-        made = np.stack([pairs[kept] >> 32, pairs[kept] & 0xFFFFFFFF], 1).astype(np.int32)
+        new = np.zeros(len(pairs), np.int32)
+        new[kept] = np.argsort(np.argsort(rank[kept])) + len(spans) + FIRST_SYMBOL
+        by_symbol = np.flatnonzero(kept)[np.argsort(rank[kept])]
+        made = np.stack([pairs[by_symbol] >> 32, pairs[by_symbol] & 0xFFFFFFFF], 1).astype(np.int32)
         size = np.ones(made.shape, np.int64)
         size[made >= FIRST_SYMBOL] = spans[made[made >= FIRST_SYMBOL] - FIRST_SYMBOL]
         rules.append(made)
         spans = np.concatenate([spans, size.sum(1)])
         levels.append(len(spans))
-        seq = seq.copy()
-        seq[chosen] = new[at[chosen + 1]]
-        seq = np.delete(seq, chosen + 1)
+
+        wins &= kept[which]
+        chosen, lost = at[wins], at[~wins]
+        seq[chosen] = new[which[wins]]
+        stays = np.ones(len(seq), bool)
+        stays[chosen + 1] = False
+        if last:
+            lost = lost[stays[lost] & stays[lost + 1]]  # neither symbol went into another pair's second place
+            moved = lambda places: places - np.searchsorted(chosen, places)
+            beside = chosen - np.arange(len(chosen))
+            live = np.unique(np.concatenate([beside - 1, beside, moved(lost)]))
+        seq = seq[stays]
+        if last:
+            live = live[(live >= 0) & (live < len(seq) - 1)]
     return Grammar(seq, np.concatenate(rules), spans, levels)
 
 
@@ -113,13 +151,14 @@ class WordTokenizer:
     """A byte-level BPE tokenizer that encodes each distinct word of the corpus once.
 
     Texts are cut before single spaces that a visible character follows, where
-    these tokenizers always start a new token; other texts are encoded whole.
+    these tokenizers always start a new token. Other texts, and those that spell
+    out a special token, are encoded whole.
     """
 
     def __init__(self, definition: str, max_words: int = 700_000):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.double_blank = re.compile(r" (?!\S)").search
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.encoded_whole = re.compile("|".join([r" (?!\S)", *special])).search
         space = self.tokenizer.encode(" ", add_special_tokens=False).tokens[0]  # how the vocabulary spells it
         self.starts = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.starts[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith(space)]] = True
@@ -131,12 +170,15 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
-        parts = [(t, []) if self.double_blank(t) else (t.split(" ")[0], t.split(" ")[1:]) for t in texts]
+        parts = [[t] if self.encoded_whole(t) else t.split(" ") for t in texts]
+        heads = self._whole([words[0] for words in parts])
+        for words in parts:
+            words[0] = ""  # stands for the head
         if len(self.known) > self.max_words:
             self.known.clear()
-        self._learn(list(set().union(*(rest for _, rest in parts)) - self.known.keys()))
-        heads = self._whole([first for first, _ in parts])
-        return [head + b"".join(map(self.known.__getitem__, rest)) for head, (_, rest) in zip(heads, parts)]
+        self.known[""] = b""
+        self._learn(list(set().union(*parts) - self.known.keys()))
+        return [head + b"".join(map(self.known.__getitem__, words)) for head, words in zip(heads, parts)]
 
     def _learn(self, words: list[str], at_once: int = 500) -> None:
         """Encode new words, many in one text; only a word's first token starts with a space."""
