@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm.shared import BLANKS, read_table, stored, with_text_size
+from reelhouse.llm.shared import BLANKS, free_name, read_table, stored, with_text_size, worker_state
 
 
 def line_key(line: str, min_chars: int) -> bytes | None:
@@ -30,6 +30,7 @@ def line_keys(documents: DataFrame, min_chars: int) -> DataFrame:
     """(doc_id, key): the distinct line keys of each document that has an id."""
     @F.pandas_udf("array<binary>")
     def keys(texts: pd.Series) -> pd.Series:
+        worker_state("line_dedup")  # frees what other operators left in this worker
         return pd.Series([list({k for k in (line_key(x, min_chars) for x in (t or "").split("\n")) if k}) for t in texts])
 
     return documents.where("doc_id is not null").select("doc_id", F.explode(keys("text")).alias("key"))
@@ -88,9 +89,10 @@ def remove_shared_lines(documents: DataFrame, min_docs: int = 3, min_chars: int
         low = F.lit(True) if cut is None else F.col("doc_id") > cut
         index.add(line_keys(documents.where(low if above is None else low & (F.col("doc_id") <= above)), min_chars))
         above = cut
+    own_id, drop, kept = (free_name(documents, c) for c in ("_id", "_drop", "_kept"))
     drops = (line_keys(documents, min_chars).join(stored(index.frequent(), "frequent-lines"), "key")
              .where(F.col("doc_id") != F.col("last_doc"))
-             .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("key").alias("_drop")))
+             .groupBy(F.col("doc_id").alias(own_id)).agg(F.collect_set("key").alias(drop)))
 
     @F.pandas_udf("struct<text:string,n_lines:long,n_dropped:long>")
     def strip(texts: pd.Series, drop: pd.Series) -> pd.DataFrame:
@@ -102,9 +104,9 @@ def remove_shared_lines(documents: DataFrame, min_docs: int = 3, min_chars: int
             out.append(("\n".join(kept), len(lines), len(lines) - len(kept)))
         return pd.DataFrame(out, columns=["text", "n_lines", "n_dropped"])
 
-    joined = documents.join(drops, F.col("doc_id") == F.col("_id"), "left").withColumn("_kept", strip("text", "_drop"))
-    out = joined.withColumn("text", F.col("_kept.text")).withColumn(
-        "lines", F.struct(F.col("_kept.n_lines"), F.col("_kept.n_dropped")))
+    joined = documents.join(drops, F.col("doc_id") == F.col(own_id), "left").withColumn(kept, strip("text", drop))
+    out = joined.withColumn("text", F.col(f"{kept}.text")).withColumn(
+        "lines", F.struct(F.col(f"{kept}.n_lines"), F.col(f"{kept}.n_dropped")))
     return with_text_size(out.select(*documents.columns, *[c for c in ["lines"] if c not in documents.columns]))
 
 

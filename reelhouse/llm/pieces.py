@@ -144,7 +144,7 @@ class PieceEncoder:
         words = [cut(self.processor.normalize(t)) if t else [] for t in texts]
         if len(self.known) > self.max_words:
             self.known.clear()
-        if len(self.apart) > 4 * self.max_words:
+        if len(self.apart) > self.max_words:
             self.apart.clear()
         self.learn(set().union(*words) - self.known.keys())
         return [np.frombuffer(b"".join(map(self.known.__getitem__, w)), "<i4") for w in words]

@@ -50,9 +50,23 @@ def with_text_size(df: DataFrame) -> DataFrame:
 
 
 def worker_state(name: str) -> dict:
-    """A dictionary that lives as long as the Python worker, so later tasks on it find what earlier ones computed."""
+    """A dictionary that lives as long as the Python worker, so later tasks on it find what earlier ones computed.
+
+    A worker holds the state of one operator at a time: workers are reused, and
+    what another one left would take memory that this one needs.
+    """
     module = sys.modules.setdefault("text_worker_state", types.ModuleType("text_worker_state"))
-    return module.__dict__.setdefault(name, {})
+    for other in [k for k in vars(module) if k != name and not k.startswith("__")]:
+        delattr(module, other)
+    return vars(module).setdefault(name, {})
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until the table has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
 def small_batches(spark: SparkSession, rows: int = 1_000) -> None:

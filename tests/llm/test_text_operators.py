@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from reelhouse.llm import (decontaminate, graph, jaccard_join, line_dedup, pieces, privacy, quality_rules, token_archive,
@@ -232,8 +233,8 @@ def test_token_archive_round_trip(spark, odd, empty, tmp_path):
     import os
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         definition = f.read()
-    tokenizer = token_archive.WordTokenizer(definition).tokenizer
-    more = spark.createDataFrame(rows_of([(-5, "a  b \n c "), (900, " x"), (901, "end ")]), SCHEMA)
+    tokenizer = Tokenizer.from_str(definition)
+    more = spark.createDataFrame(rows_of([(-5, "a  b \n c "), (900, " x"), (901, "end "), (902, "one <|endoftext|> two")]), SCHEMA)
     token_archive.write_archive(odd.union(more), definition, str(tmp_path / "a"), block_ids=5_000)
     got = sorted(token_archive.read_archive(spark, str(tmp_path / "a")).collect(), key=lambda r: r["start"])
     want = sorted(odd.union(more).collect(), key=lambda r: (r["doc_id"] is not None, r["doc_id"] or 0))
@@ -265,3 +266,10 @@ def test_pipeline_stages(spark, odd, empty, tmp_path):
     assert {1, 9, 10, 11, 12} <= ids and not ids & {2, 3, 4, 5, 13, 800} and all(len(r["piece_ids"]) for r in out)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, str(tmp_path)).count() == 0
+
+
+def test_columns_named_like_internal_ones_pass_through(odd):
+    names = ["row", "base", "spans", "forms", "text_key", "given_0", "_id", "_drop", "_kept"]
+    table = odd.withColumns({c: F.lit(c) for c in names})
+    for out in (privacy.sanitised(privacy.protect(table)), line_dedup.remove_shared_lines(table)):
+        assert out.count() == odd.count() and set(out.select(*names).distinct().first()) == set(names)
