@@ -20,6 +20,7 @@ can still be similar have their whole sets compared.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from reelhouse.llm.graph import components
-from reelhouse.llm.shared import read_table, small_batches, stored
+from reelhouse.llm.shared import broadcast_if_small, read_table, small_batches, stored
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -51,7 +52,7 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
     return np.unique(out.view(np.int64))
 
 
-def frequent_shingles(documents: DataFrame, width: int, most: int = 500_000) -> tuple[np.ndarray, np.ndarray]:
+def frequent_shingles(documents: DataFrame, width: int, most: int = 200_000) -> tuple[np.ndarray, np.ndarray]:
     """Sorted hashes of the most frequent n-grams, and their counts.
 
     They only decide the order of the index, so any table gives the same links;
@@ -133,15 +134,18 @@ def similar(pairs: DataFrame, documents: DataFrame, width: int, percent: int) ->
             out.append(100 * shared >= percent * (len(x) + len(y) - shared))
         return pd.Series(out)
 
-    sets = stored(documents.join(nodes, "doc_id", "left_semi").select("doc_id", packed("text").alias("members")), "candidate-sets")
+    # Sets are made where the texts are, so texts move only if there are too many candidates to send their ids around.
+    sets = stored(documents.join(broadcast_if_small(nodes), "doc_id", "left_semi").select("doc_id", packed("text").alias("members")), "candidate-sets")
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("members").alias(f"{name}_set"))
     return pairs.join(side("a"), "a").join(side("b"), "b").where(linked("a_set", "b_set")).select("a", "b")
 
 
-def cross_pairs(lists: DataFrame, percent: int, block: int = 512) -> DataFrame:
+def cross_pairs(lists: DataFrame, percent: int, block: int = 512, most_held: int = 1_000_000) -> DataFrame:
     """Pairs (a, b) of sets in one list but in different components that may be similar by size and position.
 
-    ``lists`` has shingle, doc_id, n, at and component.
+    ``lists`` has shingle, doc_id, n, at, component and leader. Sets of one group
+    meet in many lists. These mostly have one leader and so come to one task,
+    which counts a pair's lists together before it passes the pair on.
     """
     def of_list(doc: np.ndarray, n: np.ndarray, at: np.ndarray, comp: np.ndarray) -> Iterator[tuple]:
         left = n - at  # n-grams from the shared one on
@@ -162,34 +166,37 @@ def cross_pairs(lists: DataFrame, percent: int, block: int = 512) -> DataFrame:
                     yield np.minimum(doc[x], doc[y]), np.maximum(doc[x], doc[y]), least_lists(n[x], n[y], n[y], percent)
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest = None
-        for batch in batches:
-            rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            last = int(np.searchsorted(rows["shingle"].to_numpy(), rows["shingle"].iloc[-1]))
-            rest = rows.iloc[last:]
-            yield from emit(rows.iloc[:last])
-        if rest is not None:
-            yield from emit(rest)
-
-    def emit(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        shingle, doc, n, at, comp = (rows[c].to_numpy() for c in ("shingle", "doc_id", "n", "at", "component"))
-        cuts = np.flatnonzero(np.diff(shingle)) + 1
-        found, size = [], 0
-        frame = lambda: pd.DataFrame(dict(zip(("a", "b", "least"), map(np.concatenate, zip(*found)))))
-        for a, b in zip([0, *cuts], [*cuts, len(rows)]):
-            for part in of_list(doc[a:b], n[a:b], at[a:b], comp[a:b]):
-                found.append(part)
-                size += len(part[0])
-                if size > 200_000:
-                    yield frame()
-                    found, size = [], 0
+        rest, found, size = None, [], 0
+        for batch in chain(batches, [None]):
+            rows = rest if batch is None else batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            if rows is None:
+                return
+            shingle, doc, n, at, comp = (rows[c].to_numpy() for c in ("shingle", "doc_id", "n", "at", "component"))
+            cuts = [0, *(np.flatnonzero(np.diff(shingle)) + 1)]  # of whole lists; the last one may go on
+            if batch is None:
+                cuts.append(len(rows))
+            rest = rows.iloc[cuts[-1]:]
+            for a, b in zip(cuts, cuts[1:]):
+                for part in of_list(doc[a:b], n[a:b], at[a:b], comp[a:b]):
+                    found.append(part)
+                    size += len(part[0])
+                    if size > most_held:
+                        yield counted(found)
+                        found, size = [], 0
         if found:
-            yield frame()
+            yield counted(found)
+
+    def counted(found: list[tuple]) -> pd.DataFrame:
+        a, b, least = map(np.concatenate, zip(*found))
+        order = np.lexsort((b, a))
+        a, b, least = a[order], b[order], least[order]
+        starts = np.flatnonzero(np.r_[True, (np.diff(a) != 0) | (np.diff(b) != 0)])
+        return pd.DataFrame({"a": a[starts], "b": b[starts], "least": least[starts], "lists": np.diff(np.r_[starts, len(a)])})
 
     spans = lists.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi").select("shingle")
-    met = (lists.join(spans, "shingle").select("shingle", "doc_id", "n", "at", "component")
-           .repartition("shingle").sortWithinPartitions("shingle", "n", "doc_id").mapInPandas(pairs, "a long, b long, least long"))
-    return met.groupBy("a", "b").agg(F.count("*").alias("lists"), F.max("least").alias("least")).where("lists >= least").select("a", "b")
+    met = (lists.join(spans, "shingle").select(F.col("leader.doc_id").alias("leader"), "shingle", "doc_id", "n", "at", "component")
+           .repartition("leader").sortWithinPartitions("leader", "shingle", "n", "doc_id").mapInPandas(pairs, "a long, b long, least long, lists long"))
+    return met.groupBy("a", "b").agg(F.sum("lists").alias("lists"), F.max("least").alias("least")).where("lists >= least").select("a", "b")
 
 
 def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
