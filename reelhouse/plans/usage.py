@@ -80,9 +80,8 @@ def subscription_movements(s: Silver, start: dt.date = config.CALENDAR_START, en
     moves = valid.select("plan_name", F.inline(F.array(
         F.struct(first.alias("month"), F.lit(1).alias("started"), F.lit(0).alias("ended"), F.lit(0).alias("left")),
         F.struct(last.alias("month"), F.lit(0).alias("started"), F.lit(1).alias("ended"), (first < last).cast("int").alias("left")))))
-    grid = (s.plans.select("plan_name").crossJoin(s.spark.range(1).select(  # a few plans by the calendar's months
-        F.explode(F.sequence(F.trunc(F.lit(start), "month"), F.lit(end), F.expr("interval 1 month"))).alias("month")))
-        .select("plan_name", "month", *[F.lit(0).alias(c) for c in ("started", "ended", "left")]))
+    months = F.sequence(F.trunc(F.lit(start), "month"), F.lit(end), F.expr("interval 1 month"))
+    grid = s.plans.select("plan_name", F.explode(months).alias("month"), *[F.lit(0).alias(c) for c in ("started", "ended", "left")])
     per_month = moves.where(F.col("month").isNotNull()).union(grid).groupBy("plan_name", "month").agg(*[F.sum(c).alias(c) for c in ("started", "ended", "left")])
     closing = F.sum(F.col("started") - F.col("ended")).over(Window.partitionBy("plan_name").orderBy("month"))
     return (per_month.withColumn("closing", closing).withColumn("opening", F.col("closing") - F.col("started") + F.col("ended"))
