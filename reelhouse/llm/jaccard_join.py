@@ -13,8 +13,9 @@ between sets save most of the comparisons that the lists would ask for:
   components. Lists are sorted by size and cut into blocks; where the positions
   and sizes of two blocks leave no room for the needed overlap, both are skipped.
 
-The number of lists that two sets share bounds their overlap, and only pairs that
-can still be similar have their whole sets compared.
+The number of lists that two sets share bounds their overlap. Pairs that can
+still be similar have small bitmaps of their sets compared, which bound the overlap
+from above, and only the pairs left after that have their whole sets compared.
 """
 
 from __future__ import annotations
@@ -95,8 +96,39 @@ def least_lists(n, m, larger, percent: int):
     return least_overlap(n, m, percent) - (percent * larger + 99) // 100 + 1
 
 
+def set_bitmap(members: np.ndarray) -> bytes:
+    """Which of 4 to 8 times as many slots as the set has n-grams are taken; an n-gram's slot is its last bits."""
+    slots = 8 << (len(members) // 2).bit_length()
+    taken = np.zeros(slots, np.uint8)
+    taken[members & (slots - 1)] = 1
+    return np.packbits(taken, bitorder="little").tobytes()
+
+
+def most_overlap(n: int, left: bytes, m: int, right: bytes) -> int:
+    """Upper bound of the n-grams that sets of sizes n and m share, from their bitmaps.
+
+    A slot that only one set takes holds at least one n-gram that the other set
+    lacks. The wider bitmap is folded to the width of the other one.
+    """
+    slots = 8 * min(len(left), len(right))
+
+    def folded(bitmap: bytes) -> int:
+        bits, width = int.from_bytes(bitmap, "little"), 8 * len(bitmap)
+        while width > slots:
+            width //= 2
+            bits = (bits >> width) | (bits & ((1 << width) - 1))
+        return bits
+
+    x, y = folded(left), folded(right)
+    return min(n - (x & ~y).bit_count(), m - (y & ~x).bit_count())
+
+
 def index_sets(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """(doc_id, n, digest, first): set size, a 128-bit hash of the set, and its first n-grams in the global order."""
+    """(doc_id, n, digest, bitmap, first) of every document.
+
+    These are the set's size, a 128-bit hash of it, its :func:`set_bitmap`, and
+    its first n-grams in the global order.
+    """
     frequent, counts = frequent_shingles(documents, width)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -110,15 +142,25 @@ def index_sets(documents: DataFrame, width: int, percent: int) -> DataFrame:
                     ordered = found[np.argsort(np.where(frequent[at] == found, counts[at], 0), kind="stable")]
                 else:
                     ordered = found
-                rows.append((doc_id, n, xxhash.xxh3_128_digest(found.tobytes()), ordered[:n - -(-percent * n // 100) + 1] if n else ordered))
-            yield pd.DataFrame(rows, columns=["doc_id", "n", "digest", "first"])
+                rows.append((doc_id, n, xxhash.xxh3_128_digest(found.tobytes()), set_bitmap(found), ordered[:n - -(-percent * n // 100) + 1] if n else ordered))
+            yield pd.DataFrame(rows, columns=["doc_id", "n", "digest", "bitmap", "first"])
+
+    return stored(documents.select("doc_id", "text").mapInPandas(describe, "doc_id long, n long, digest binary, bitmap binary, first array<long>"), "shingle-sets")
+
+
+def within_reach(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose bitmaps leave room for the overlap they need; no similar pair is lost."""
+    @F.pandas_udf("boolean")
+    def room(n: pd.Series, left: pd.Series, m: pd.Series, right: pd.Series) -> pd.Series:
+        return pd.Series([most_overlap(*x) >= least_overlap(x[0], x[2], percent) for x in zip(n, left, m, right)], dtype=bool)
 
-    return stored(documents.select("doc_id", "text").mapInPandas(describe, "doc_id long, n long, digest binary, first array<long>"), "shingle-sets")
+    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("n").alias(f"{name}_n"), F.col("bitmap").alias(f"{name}_bitmap"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(room("a_n", "a_bitmap", "b_n", "b_bitmap")).select("a", "b")
 
 
-def similar(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
+def similar(pairs: DataFrame, sets: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
-    pairs = stored(pairs, "candidate-pairs")
+    pairs = stored(within_reach(stored(pairs, "index-pairs"), sets, percent), "candidate-pairs")
     nodes = stored(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "candidate-documents")
 
     @F.pandas_udf("binary")
@@ -135,8 +177,8 @@ def similar(pairs: DataFrame, documents: DataFrame, width: int, percent: int) ->
         return pd.Series(out)
 
     # Sets are made where the texts are, so texts move only if there are too many candidates to send their ids around.
-    sets = stored(documents.join(broadcast_if_small(nodes), "doc_id", "left_semi").select("doc_id", packed("text").alias("members")), "candidate-sets")
-    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("members").alias(f"{name}_set"))
+    whole = stored(documents.join(broadcast_if_small(nodes), "doc_id", "left_semi").select("doc_id", packed("text").alias("members")), "candidate-sets")
+    side = lambda name: whole.select(F.col("doc_id").alias(name), F.col("members").alias(f"{name}_set"))
     return pairs.join(side("a"), "a").join(side("b"), "b").where(linked("a_set", "b_set")).select("a", "b")
 
 
@@ -224,11 +266,11 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     least = overlap - whole((percent * F.greatest(n, m) + 99) / 100) + 1
     led = (lists.where("leader.doc_id <> doc_id").groupBy(F.col("leader.doc_id").alias("a"), F.col("doc_id").alias("b"))
            .agg(F.count("*").alias("lists"), F.first(least).alias("least")).where("lists >= least").select("a", "b"))
-    led = similar(led, documents, width, percent)
+    led = similar(led, sets, documents, width, percent)
     led = stored(led, "links")
     known = components(led)
     labelled = lists.join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    crossing = stored(similar(cross_pairs(labelled, percent), documents, width, percent), "links")
+    crossing = stored(similar(cross_pairs(labelled, percent), sets, documents, width, percent), "links")
     # Known components are stars already; only links between them are new.
     final = components(known.select(F.col("node").alias("a"), F.col("component").alias("b")).union(crossing))
 

@@ -91,6 +91,18 @@ def test_shared_lines_stay_in_the_last_document(odd, empty):
     assert line_dedup.remove_shared_lines(empty).count() == 0
 
 
+def test_bitmaps_never_bound_an_overlap_too_low():
+    rng = np.random.default_rng(5)
+    for _ in range(300):
+        pool = rng.integers(-2**63, 2**63, 400)
+        a, b = (np.unique(rng.choice(pool, rng.integers(1, 400))) for _ in range(2))
+        shared = len(np.intersect1d(a, b))
+        bound = jaccard_join.most_overlap(len(a), jaccard_join.set_bitmap(a), len(b), jaccard_join.set_bitmap(b))
+        assert shared <= bound <= min(len(a), len(b))
+    x, y = np.arange(100), np.arange(100, 200)
+    assert jaccard_join.most_overlap(100, jaccard_join.set_bitmap(x), 100, jaccard_join.set_bitmap(y)) == 0
+
+
 def test_similar_documents_equal_all_pairs(spark, odd, empty):
     rng, texts = random.Random(3), []
     for group in range(12):
