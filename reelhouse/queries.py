@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions import cleanse as C
-from .plans import audit, gold, history, identities, marts, pipeline, quality, reports, usage
+from .plans import audit, gold, history, identities, marts, pipeline, quality, reports, resent, usage
 from .plans.silver import Silver
 from .sources.feeds import RawFeeds, read_table
 from .sources.session import configure
@@ -338,7 +338,21 @@ def subscription_movements(spark, source_dir):
     return usage.subscription_movements(silver(spark, source_dir))
 
 
+def recurring_revenue(spark, source_dir):
+    return usage.recurring_revenue(silver(spark, source_dir))
+
+
+def viewing_sittings(spark, source_dir):
+    return usage.viewing_sittings(silver(spark, source_dir))
+
+
 # ------------------------------------------------------------------ pipelines
+def find_resent_records(spark, source_dir):
+    """Playbacks and impressions that were sent again; both feeds are published without them."""
+    store = _store(spark)
+    return resent.find_resent_records({f: read_table(spark, source_dir, f) for f in resent.EVENT_FEEDS}, store, "deduplicated")
+
+
 def land_raw_feeds(spark, source_dir):
     return pipeline.land_raw_feeds(spark, source_dir, _store(spark))
 

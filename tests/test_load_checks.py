@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from reelhouse.operators.components import components
 from reelhouse.operators.keys import carry_ids
-from reelhouse.plans import history, identities, pipeline, quality, usage
+from reelhouse.plans import history, identities, pipeline, quality, resent, usage
 from reelhouse.plans.quality import Account, ColumnRule
 from reelhouse.sources.store import TableStore
 
@@ -93,11 +94,47 @@ def test_peak_of_simultaneous_playbacks(spark):
     assert rows(found) == {(day(1), 1, at(1, 10)), (day(3), 1, at(3, 22)), (day(4), 3, at(4, 9, 30)), (day(5), 1, at(5, 0))}
 
 
+def test_sittings_end_with_a_long_break(spark):
+    at = lambda day, hour, minute=0, second=0: dt.datetime(2025, 3, day, hour, minute, second)
+    sessions = [("a", "t1", at(1, 20), at(1, 22)), ("a", "t1", at(1, 20), at(1, 22)), ("a", "t2", at(1, 20, 30), at(1, 21)),  # inside the first one
+                ("a", "t1", at(1, 22, 30), at(2, 0, 10)), ("a", "t3", at(2, 0, 5), at(2, 0, 20)),  # after exactly half an hour; past midnight
+                ("a", "t3", at(2, 0, 50, 1), at(2, 1)), ("b", "t1", at(2, 0, 30), at(4, 0)), ("b", "t1", at(4, 0, 30), at(4, 0, 31)),
+                ("c", "t1", at(1, 5), None), ("c", "t1", at(1, 5), at(1, 5)), ("c", "t1", at(1, 5), at(1, 4))]
+    found = usage.viewing_sittings(Tables(spark, sessions=spark.createDataFrame(sessions, "email string, source_content_id string, start_ts timestamp, end_ts timestamp")))
+    assert rows(found) == {
+        ("a", at(1, 20), at(2, 0, 20), 3, Decimal("230.00")), ("a", at(2, 0, 50, 1), at(2, 1), 1, Decimal("9.98")),
+        ("b", at(2, 0, 30), at(4, 0, 31), 1, Decimal("2851.00"))}
+
+
+def test_revenue_of_what_runs_at_the_months_end(spark):
+    day = lambda month, d: dt.date(2025, month, d)
+    records = [("s1", 1, "free", day(1, 5), None, "EUR", "late", Decimal(1)), ("s1", 2, "paid", day(1, 31), day(3, 31), "EUR", "ok", Decimal("9.50")),
+               ("s1", 2, "paid", day(1, 31), day(3, 31), "EUR", "ok", Decimal("9.50")),  # one record that pairs with two users
+               ("s2", 3, "paid", dt.date(2020, 2, 1), day(2, 1), "EUR", "ok", Decimal(5)), ("s3", 4, "paid", day(2, 1), day(2, 28), "EUR", "ok", Decimal(7)),
+               ("s4", 5, "paid", day(3, 2), None, None, "ok", None), ("s5", 6, "paid", day(3, 2), None, "", "ok", Decimal(3)), ("s6", 7, "paid", day(3, 2), day(3, 1), "", "ok", Decimal(3))]
+    table = spark.createDataFrame(records, "source_subscription_id string, raw_subscription_id long, plan_name string, start_date date, end_date date, "
+                                           "currency string, payment_status string, payment_amount decimal(10,2)")
+    assert rows(usage.recurring_revenue(Tables(spark, subscriptions=table), day(1, 1), day(3, 31))) == {
+        (day(1, 1), "paid", "EUR", "ok", 2, Decimal("14.50")), (day(2, 1), "paid", "EUR", "ok", 1, Decimal("9.50")),
+        (day(3, 1), "paid", None, "ok", 1, None), (day(3, 1), "paid", "", "ok", 1, Decimal("3.00"))}
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return TableStore(spark, str(tmp_path))
 
 
+def test_events_sent_again_are_found_and_left_out(spark, store):
+    logs = spark.createDataFrame(
+        [(3, "u", None, DAY[0]), (1, "u", None, DAY[2]), (2, "u", "", DAY[0]), (4, "U", None, DAY[0]), (5, "u", None, DAY[1]), (6, None, "u", DAY[1]), (7, "u ", None, DAY[1])],
+        "raw_log_id long, user_id string, content_id string, fecha_ingesta timestamp")
+    found = resent.find_resent_records({"raw_streaming_logs": logs}, store, "clean")
+    assert rows(found) == {("raw_streaming_logs", 3, 1), ("raw_streaming_logs", 5, 1)}
+    kept = store.read("clean", "raw_streaming_logs")
+    assert kept.columns == logs.columns and rows(kept) == {r for r in rows(logs) if r[0] not in (3, 5)}
+    assert resent.find_resent_records({"raw_streaming_logs": kept}, store, "clean again").count() == 0
+
+
 def test_catalog_corrections_apply_once(spark, store):
     fields = "raw_catalog_id long, source_content_id string, title string, content_type string, release_year int, duration_minutes decimal(10,2), description string"
     item = lambda i, source, title, year=None: (i, source, title, "video", year, None, None)
