@@ -12,6 +12,7 @@ lie inside payloads, and their text goes back to the record around them.
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import hashlib
 from collections.abc import Iterator
 
@@ -34,14 +35,16 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def write_warc(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> None:
+def write_warc(pages: DataFrame, path: str, min_revisit_bytes: int = 0, captured_at: dt.datetime | None = None) -> None:
     """Write (page_id, url, html) to ``path``, one record per row.
 
     Of pages with equal payloads of at least ``min_revisit_bytes`` bytes the one
     with the smallest page_id is written in full; the others become revisit
     records that name it and carry its digest and length. A null html is an
-    empty payload; a row without a page_id is always written in full.
+    empty payload; a row without a page_id is always written in full. Records are
+    dated ``captured_at`` (with a time zone), or else the time of this call.
     """
+    date = (captured_at or dt.datetime.now(dt.timezone.utc)).astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     small_batches(pages.sparkSession)
 
     @F.pandas_udf("string")
@@ -60,7 +63,7 @@ def write_warc(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> None:
     one_line = F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]+", " ")
     header = F.concat(
         F.lit(VERSION), line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        line("WARC-Record-ID", name(F.col("page_id"))), line("WARC-Target-URI", one_line),
+        line("WARC-Record-ID", name(F.col("page_id"))), line("WARC-Date", F.lit(date)), line("WARC-Target-URI", one_line),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
         F.when(revisit, F.concat(
             line("WARC-Refers-To", name(F.col("first_id"))), line("X-Payload-Length", F.col("n_bytes").cast("string")),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 import re
 import zlib
@@ -190,6 +191,14 @@ def test_web_archive_round_trip(spark, tmp_path):
         assert i in first or bytes(got[i]["payload"]) == body
 
 
+def test_every_record_is_dated(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "http://a", "x"), (2, "http://b", "x"), (3, None, None)], "page_id long, url string, html string")
+    noon = dt.datetime(2025, 3, 1, 12, tzinfo=dt.timezone(dt.timedelta(hours=2)))
+    warc.write_warc(pages, str(tmp_path / "w"), captured_at=noon)
+    text = "".join(p.read_bytes().decode() for p in (tmp_path / "w").glob("part-*"))
+    assert text.count("WARC/1.1\r\n") == text.count("\r\nWARC-Date: 2025-03-01T10:00:00Z\r\n") == 3
+
+
 def test_web_archive_keeps_doubled_version_lines(spark, tmp_path):
     line = "WARC/1.1\r\n"
     bodies = [line * 2, f"a {line * 3} b", line, "plain", f"{line * 2}WARC-Type: response\r\nContent-Length: 1\r\n\r\nx", "x" * 300 + line * 40, "last"]
