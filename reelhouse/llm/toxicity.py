@@ -1,7 +1,9 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are TF-IDF vectors over terms (words and word beginnings) whose presence
-goes with the label in the examples. The examples form an inverted index in
+Texts are TF-IDF vectors over terms (words and word beginnings). Each weight is
+multiplied by how strongly the term goes with the label in the examples, because
+neighbours are to be alike in tone, not in subject; terms without a significant link
+have weight zero. The examples form an inverted index in
 blocks; each block knows the largest weight of every term in it. That bounds the
 cosine any example of the block can reach, so blocks are visited from the best
 bound down and the search stops, exactly, when no bound beats the k-th neighbour.
@@ -117,8 +119,13 @@ class ExampleIndex:
         return self.answers[key]
 
 
-def telling_terms(examples: DataFrame, most_terms: int = 1_000, least_docs: int = 3, least_chi2: float = 12.0) -> dict[str, float]:
-    """Terms of (text, label) whose presence depends most on the label, with their inverse document frequencies."""
+def telling_terms(examples: DataFrame, least_docs: int = 3, least_chi2: float = 3.84) -> dict[str, float]:
+    """All terms of (text, label) whose presence depends on the label, by a chi-squared test at 5 %, with their weights.
+
+    A weight is the inverse document frequency times the correlation (phi) of the
+    term with the label. Terms in fewer than ``least_docs`` examples are too rare
+    for the test.
+    """
     @F.pandas_udf("array<string>")
     def found(texts: pd.Series) -> pd.Series:
         return pd.Series([list({x for w in set(LETTERS.findall((t or "").lower())) for x in terms(w)}) for t in texts])
@@ -132,8 +139,8 @@ def telling_terms(examples: DataFrame, most_terms: int = 1_000, least_docs: int
     rows = (examples.select("label", F.explode(found("text")).alias("term")).groupBy("term")
             .agg(F.count("*").cast("double").alias("n_docs"), F.sum("label").cast("double").alias("with_one"))
             .where(m >= least_docs).withColumn("chi2", chi2).where(F.col("chi2") >= least_chi2)
-            .orderBy(F.desc("chi2"), "term").limit(most_terms).collect())
-    return {r["term"]: float(np.log(1 + n / r["n_docs"])) for r in rows}
+            .orderBy(F.desc("chi2"), "term").collect())
+    return {r["term"]: float(np.log(1 + n / r["n_docs"]) * np.sqrt(r["chi2"] / n)) for r in rows}
 
 
 def score_texts(documents: DataFrame, labels: DataFrame, max_examples: int = 8_000, neighbours: int = 15) -> DataFrame:
@@ -141,8 +148,8 @@ def score_texts(documents: DataFrame, labels: DataFrame, max_examples: int = 8_0
 
     ``labels`` (doc_id, label) says which documents are examples. The index is
     built from at most ``max_examples`` of them, those with the smallest id
-    hashes; a document never is its own example. Null labels and ids are
-    ignored. Without examples of both kinds every score is the rate of label 1.
+    hashes. An example that is itself among ``documents`` finds itself as a
+    neighbour, so judge accuracy on other documents. Null labels and ids are ignored. Without examples of both kinds every score is the rate of label 1.
     Null and empty texts are scored by the rate among examples without terms.
     """
     small_batches(documents.sparkSession)
