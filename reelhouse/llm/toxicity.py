@@ -32,7 +32,7 @@ def terms(word: str) -> list[str]:
 class ExampleIndex:
     """Labelled examples as unit TF-IDF vectors in a block-max inverted index."""
 
-    def __init__(self, vocabulary: dict[str, float], examples: list[tuple[int, str, int]], neighbours: int = 15, block: int = 128):
+    def __init__(self, vocabulary: dict[str, float], examples: list[tuple[int, str, int]], neighbours: int = 15, block: int = 512):
         self.idf, self.k = vocabulary, neighbours
         self.column = {t: i for i, t in enumerate(vocabulary)}
         self.of_word: dict[str, list[str]] = {}
@@ -95,7 +95,11 @@ class ExampleIndex:
                 if c in self.postings[b]:
                     at, w = self.postings[b][c]
                     cosine[at] += weight * w
-            found = np.flatnonzero(cosine > 0)
+            found = np.flatnonzero(cosine > (max(best[-1][0] - 1e-8, 0) if len(best) == self.k else 0))
+            if len(found) > self.k:  # equal ones may lie beyond the k-th, so cut by value
+                found = found[cosine[found] >= np.partition(cosine[found], -self.k)[-self.k] - 1e-8]
+            if not len(found):
+                continue
             best = sorted([*best, *((float(cosine[i]), int(self.first[b] + i)) for i in found)], key=lambda x: (-round(x[0], 9), x[1]))[:self.k]
         return best
 
