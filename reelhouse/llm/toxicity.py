@@ -11,6 +11,7 @@ bound down and the search stops, exactly, when no bound beats the k-th neighbour
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 
@@ -33,7 +34,7 @@ class ExampleIndex:
     """Labelled examples as unit TF-IDF vectors in a block-max inverted index."""
 
     def __init__(self, vocabulary: dict[str, float], examples: list[tuple[int, str, int]], neighbours: int = 15, block: int = 512):
-        self.idf, self.k = vocabulary, neighbours
+        self.weights, self.k = list(vocabulary.values()), neighbours
         self.column = {t: i for i, t in enumerate(vocabulary)}
         self.of_word: dict[str, list[str]] = {}
         vectors = [(self.vector(text), label, doc_id) for doc_id, text, label in examples]
@@ -45,20 +46,20 @@ class ExampleIndex:
         vectors = sorted(((v, y, d) for v, y, d in vectors if v), key=lambda x: (max(x[0], key=lambda c: (x[0][c], c)), x[2]))
         self.labels = np.array([y for _, y, _ in vectors], float)
         self.doc_ids = [d for _, _, d in vectors]
-        self.blocks = [vectors[i:i + block] for i in range(0, len(vectors), block)]
-        self.most = np.zeros((len(vocabulary), len(self.blocks)), np.float32)
-        self.postings: list[dict[int, tuple[np.ndarray, np.ndarray]]] = []
-        for b, rows in enumerate(self.blocks):
-            lists: dict[int, list[tuple[int, float]]] = {}
-            for at, (v, _, _) in enumerate(rows):
-                for c, weight in v.items():
-                    lists.setdefault(c, []).append((at, weight))
-            self.postings.append({c: (np.array([a for a, _ in p]), np.array([w for _, w in p])) for c, p in lists.items()})
-            for c, (_, weights) in self.postings[-1].items():
-                self.most[c, b] = weights.max() + 1e-6  # rounding must not lower a bound
-        self.widths = [len(rows) for rows in self.blocks]
+        blocks = [vectors[i:i + block] for i in range(0, len(vectors), block)]
+        self.widths = [len(rows) for rows in blocks]
         self.first = np.cumsum([0, *self.widths])
-        self.blocks = []
+        self.most = np.zeros((len(vocabulary), len(blocks)), np.float32)
+        # Per block: where each term's list starts, and the lists (example in the block, weight) one after another.
+        self.lists: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        for b, rows in enumerate(blocks):
+            column = np.concatenate([np.fromiter(v, np.int64, len(v)) for v, _, _ in rows])
+            weight = np.concatenate([np.fromiter(v.values(), float, len(v)) for v, _, _ in rows])
+            at = np.repeat(np.arange(len(rows), dtype=np.int32), [len(v) for v, _, _ in rows])
+            order = np.argsort(column, kind="stable")
+            starts = np.searchsorted(column[order], np.arange(len(vocabulary) + 1)).astype(np.int32)
+            self.lists.append((starts, at[order], weight[order]))
+            np.maximum.at(self.most[:, b], column, (weight + 1e-6).astype(np.float32))  # rounding must not lower a bound
         self.answers: dict[tuple, tuple] = {}
 
     def vector(self, text: str | None) -> dict[int, float]:
@@ -72,29 +73,22 @@ class ExampleIndex:
                 known = self.of_word[word] = [self.column[t] for t in terms(word) if t in self.column]
             for c in known:
                 counts[c] += n
-        weights = list(self.idf.values()) if len(counts) > 50 else None
-        raw = {c: (1 + np.log(n)) * (weights[c] if weights else self._weight(c)) for c, n in counts.items()}
-        norm = np.sqrt(sum(w * w for w in raw.values()))
-        return {c: float(w / norm) for c, w in raw.items()}
-
-    def _weight(self, column: int) -> float:
-        if not hasattr(self, "_weights"):
-            self._weights = list(self.idf.values())
-        return self._weights[column]
+        raw = {c: (1 + math.log(n)) * self.weights[c] for c, n in counts.items()}
+        norm = math.sqrt(sum(w * w for w in raw.values()))
+        return {c: w / norm for c, w in raw.items()}
 
     def nearest(self, query: dict[int, float]) -> list[tuple[float, int]]:
         """(cosine, example) of the k nearest examples with a positive cosine; equal ones in index order."""
-        columns, q = list(query), np.array(list(query.values()))
-        bounds = q @ self.most[columns] if columns else np.zeros(0)
+        columns, q = np.fromiter(query, np.int64, len(query)), np.fromiter(query.values(), float, len(query))
+        bounds = q @ self.most[columns] if query else np.zeros(0)
         best: list[tuple[float, int]] = []
         for b in np.argsort(-bounds, kind="stable"):
             if bounds[b] <= 0 or len(best) == self.k and bounds[b] < best[-1][0]:
                 break
-            cosine = np.zeros(self.widths[b])
-            for c, weight in query.items():
-                if c in self.postings[b]:
-                    at, w = self.postings[b][c]
-                    cosine[at] += weight * w
+            starts, at, weight = self.lists[b]
+            n = starts[columns + 1] - starts[columns]
+            entries = np.repeat(starts[columns] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            cosine = np.bincount(at[entries], np.repeat(q, n) * weight[entries], self.widths[b])
             found = np.flatnonzero(cosine > (max(best[-1][0] - 1e-8, 0) if len(best) == self.k else 0))
             if len(found) > self.k:  # equal ones may lie beyond the k-th, so cut by value
                 found = found[cosine[found] >= np.partition(cosine[found], -self.k)[-self.k] - 1e-8]
