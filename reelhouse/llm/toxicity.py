@@ -17,6 +17,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ def terms(word: str) -> list[str]:
 class ExampleIndex:
     """Labelled examples as unit TF-IDF vectors in a block-max inverted index."""
 
-    def __init__(self, vocabulary: dict[str, float], examples: list[tuple[int, str, int]], neighbours: int = 15, block: int = 512):
+    def __init__(self, vocabulary: dict[str, float], examples: list[tuple[int, str, int]], neighbours: int = 15, block: int = 1_024):
         self.weights, self.k = list(vocabulary.values()), neighbours
         self.column = {t: i for i, t in enumerate(vocabulary)}
         self.of_word: dict[str, list[str]] = {}
@@ -60,7 +61,7 @@ class ExampleIndex:
             starts = np.searchsorted(column[order], np.arange(len(vocabulary) + 1)).astype(np.int32)
             self.lists.append((starts, at[order], weight[order]))
             np.maximum.at(self.most[:, b], column, (weight + 1e-6).astype(np.float32))  # rounding must not lower a bound
-        self.answers: dict[tuple, tuple] = {}
+        self.answers: dict[bytes, tuple] = {}
 
     def vector(self, text: str | None) -> dict[int, float]:
         """Unit vector of a text: term column to weight."""
@@ -81,21 +82,21 @@ class ExampleIndex:
         """(cosine, example) of the k nearest examples with a positive cosine; equal ones in index order."""
         columns, q = np.fromiter(query, np.int64, len(query)), np.fromiter(query.values(), float, len(query))
         bounds = q @ self.most[columns] if query else np.zeros(0)
-        best: list[tuple[float, int]] = []
+        best, where = np.zeros(0), np.zeros(0, np.int64)
         for b in np.argsort(-bounds, kind="stable"):
-            if bounds[b] <= 0 or len(best) == self.k and bounds[b] < best[-1][0]:
+            least = best[-1] if len(best) == self.k else 0.0
+            if bounds[b] <= 0 or bounds[b] < least:
                 break
             starts, at, weight = self.lists[b]
-            n = starts[columns + 1] - starts[columns]
-            entries = np.repeat(starts[columns] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            first, n = starts[columns], starts[columns + 1] - starts[columns]
+            entries = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
             cosine = np.bincount(at[entries], np.repeat(q, n) * weight[entries], self.widths[b])
-            found = np.flatnonzero(cosine > (max(best[-1][0] - 1e-8, 0) if len(best) == self.k else 0))
-            if len(found) > self.k:  # equal ones may lie beyond the k-th, so cut by value
-                found = found[cosine[found] >= np.partition(cosine[found], -self.k)[-self.k] - 1e-8]
-            if not len(found):
-                continue
-            best = sorted([*best, *((float(cosine[i]), int(self.first[b] + i)) for i in found)], key=lambda x: (-round(x[0], 9), x[1]))[:self.k]
-        return best
+            found = np.flatnonzero(cosine > max(least - 1e-8, 0))
+            if len(found):
+                best, where = np.r_[best, cosine[found]], np.r_[where, self.first[b] + found]
+                order = np.lexsort((where, -np.round(best, 9)))[:self.k]
+                best, where = best[order], where[order]
+        return list(zip(best.tolist(), where.tolist()))
 
     def score(self, text: str | None) -> tuple[float, list[int]]:
         """Share of the votes for label 1, weighted by squared cosine, and the examples that cast them.
@@ -103,12 +104,11 @@ class ExampleIndex:
         One further vote goes to the rate among examples without any of the
         terms; it decides alone for texts that have none either.
         """
-        query = self.vector(text)
-        key = tuple(sorted((c, round(w, 6)) for c, w in query.items()))
+        key = xxhash.xxh3_128_digest((text or "").encode("utf-8", "surrogatepass"))  # copies are answered once
         if key not in self.answers:
             if len(self.answers) > 100_000:
                 self.answers.clear()
-            near = self.nearest(query)
+            near = self.nearest(self.vector(text))
             votes = np.array([c * c for c, _ in near])
             labels = self.labels[[i for _, i in near]] if near else votes
             prior = 0.25
