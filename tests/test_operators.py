@@ -9,7 +9,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from reelhouse.operators.interval import attribute_points
+from reelhouse.operators.interval import attribute_latest, attribute_points, count_containing
 from reelhouse.operators.keys import assign_keys, first_per_key
 from reelhouse.operators.merge import image_diff, upsert
 from reelhouse.operators.substring import names_found_in
@@ -63,6 +63,24 @@ def test_attribute_points_matches_brute_force(spark):
     assert got == sorted(want)
 
 
+def test_endless_intervals_do_not_multiply_points(spark):
+    """Counts and the latest interval agree with all pairings, but points stay single."""
+    at = lambda minutes: dt.datetime(2025, 1, 1) + dt.timedelta(minutes=minutes)
+    intervals = [(i, "a", at(i), None) for i in range(50)] + [(100, "a", at(60), at(70)), (101, "a", at(60), at(70)), (102, "a", at(45), at(9000)), (103, "b", at(5), at(4))]
+    points = [(1, "a", at(30)), (2, "a", at(60)), (3, "a", at(71)), (4, "a", at(-1)), (5, "b", at(5)), (6, None, at(5)), (7, "a", None)]
+    idf = spark.createDataFrame(intervals, "i long, k string, s timestamp, e timestamp")
+    pdf = spark.createDataFrame(points, "p long, k string, t timestamp")
+    inside = dict(keys=["k"], point_ts="t", start="s", end="e")
+    counts = [(r["p"], r["n"]) for r in count_containing(pdf, idf, **inside, count_col="n").collect()]
+    assert sorted(counts) == [(1, 31), (2, 53), (3, 51), (4, 0), (5, 0), (6, 0), (7, 0)]
+    pairs = [(r["p"], r["i"]) for r in attribute_points(pdf, idf, **inside, interval_cols=["i"]).collect()]
+    assert len(pairs) == 31 + 53 + 51 + 4
+    latest = [(r["p"], r["i"]) for r in attribute_latest(pdf, idf, **inside, id_col="i").collect()]
+    assert len(latest) <= 7 + 3
+    assert {p: max((i for q, i in latest if q == p and i is not None), default=None) for p, _, _ in points} == {
+        1: 30, 2: 101, 3: 49, 4: None, 5: None, 6: None, 7: None}
+
+
 def test_first_per_key_with_hot_key(spark):
     rows = [("hot", i, f"v{i}") for i in range(500, 0, -1)] + [("cold", 3, "x"), ("cold", 2, "y"), (None, 1, "z")]
     df = spark.createDataFrame(rows, "k string, o long, v string")
