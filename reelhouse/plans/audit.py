@@ -215,13 +215,14 @@ def check_constraints(s: Silver, start: dt.date = config.CALENDAR_START,
                         .join(known_users, "user_id", "left_anti"))
     outside = lambda c: (F.to_date(c) < F.lit(start)) | (F.to_date(c) > F.lit(end))
     session_outside = s.sessions.where(outside("start_ts"))
-    # One pass over the attributed impressions: rows outside the calendar, and
-    # raw impressions attributed to two or more distinct sessions.
-    session = F.when(F.col("session_raw_log_id").isNotNull(),
-                     F.struct("session_raw_log_id", "email", "raw_catalog_id"))
-    imp_checks = (s.impressions.groupBy("raw_impression_id")
-                  .agg(F.count_if(outside("impression_ts")).alias("o"),
-                       F.count_distinct(session).alias("k"))
+    # One pass over the impressions and their session counts: attributed rows
+    # outside the calendar (one per session and ad variant), and raw impressions
+    # attributed to two or more sessions.
+    variants = s.ads.groupBy(F.col("source_ad_id").alias("ad_id")).agg(F.count("*").alias("_ads"))
+    rows = F.greatest("sessions", F.lit(1)) * F.col("_ads")
+    imp_checks = (s.impression_sessions.join(variants, "ad_id").groupBy("raw_impression_id")
+                  .agg(F.sum(F.when(outside("impression_ts"), rows).otherwise(0)).alias("o"),
+                       F.sum("sessions").alias("k"))
                   .agg(F.coalesce(F.sum("o"), F.lit(0)).alias("o"), F.count_if(F.col("k") >= 2).alias("m")))
     playlist_ids = raw.playlists.select("playlist_id").distinct().withColumn("_known_list", F.lit(True))
     item_checks = (raw.playlist_items.select("playlist_id", "content_id")
