@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelhouse.operators.components import components
+from reelhouse import queries as Q
 from reelhouse.operators.keys import carry_ids
 from reelhouse.plans import history, identities, pipeline, quality, resent, usage
 from reelhouse.plans.quality import Account, ColumnRule
 from reelhouse.sources.store import TableStore
+from tests.conftest import data_dir
 
 DAY = [dt.datetime(2025, 3, d) for d in range(1, 29)]
 
@@ -193,3 +195,15 @@ def test_daily_stream_starts_with_one_silent_feed(spark, tmp_path):
                                 feed("country_lookup"), feed("raw_subscription_data"), str(tmp_path / "out"), str(tmp_path / "state")).awaitTermination()
     found = live.stored_daily_metrics(spark, str(tmp_path / "out")).collect()
     assert [(r["metric_date"], r["daily_active_users"], r["total_hours_streamed"], r["total_ad_impressions"]) for r in found] == [(dt.date(2025, 3, 5), 1, 1.0, 0)]
+
+
+def test_a_load_derives_events_from_stored_tables(spark, store, monkeypatch):
+    sources, publish = {}, store.publish
+
+    def noted(layer, name, df, **options):
+        sources[name] = " ".join(df.inputFiles())
+        return publish(layer, name, df, **options)
+    monkeypatch.setattr(store, "publish", noted)
+    pipeline.land_raw_feeds(spark, data_dir("sf0.001"), store)
+    pipeline.load_silver_layer(spark, store)
+    assert "bronze" not in sources["streaming_sessions"] + sources["ad_impressions"]
