@@ -18,7 +18,7 @@ from ..functions.measures import div_round, mean2, ratio_pct
 from ..functions.parse import event_date
 from ..functions.text import sorted_join
 from . import config
-from .silver import Silver
+from .silver import Silver, clicked_pairings, shown_seconds
 
 
 def dim_date(spark: SparkSession, start: dt.date = config.CALENDAR_START,
@@ -151,13 +151,13 @@ def fact_ad_performance(s: Silver, start: dt.date = config.CALENDAR_START,
                         end: dt.date = config.CALENDAR_END) -> DataFrame:
     """Attributed impressions at (ad, item, date) grain; every attributed row counts."""
     campaigns = s.ad_campaigns.select("advertiser", "campaign_name")
-    day = event_date(s.impressions, "impression_ts", "impression_date")
-    facts = (s.impressions.where(_in_calendar(day, start, end))
+    day = event_date(s.impression_counts, "impression_ts", "impression_date")
+    facts = (s.impression_counts.where(_in_calendar(day, start, end))
              .groupBy("source_ad_id", "advertiser", "ad_duration_seconds", "raw_catalog_id",
                       day.alias("activity_date"))
-             .agg(F.count("*").alias("total_impressions"),
-                  F.count_if(F.col("clicked")).alias("total_clicks"),
-                  F.sum("ad_duration_seconds").cast("decimal(18,2)").alias("total_ad_time_seconds"),
+             .agg(F.sum("pairings").alias("total_impressions"),
+                  clicked_pairings().alias("total_clicks"),
+                  shown_seconds().cast("decimal(18,2)").alias("total_ad_time_seconds"),
                   F.countDistinct("email").alias("unique_users")))
     return (facts.join(campaigns, "advertiser", "left")
             .select("source_ad_id", "advertiser", "ad_duration_seconds", "campaign_name",
