@@ -299,9 +299,11 @@ PLATFORM_METRICS = ["Total Usuarios", "Total Contenido", "Total Sesiones Streami
 
 def platform_totals(s: Silver) -> DataFrame:
     """Headline row counts as text: users, content, sessions, impressions, playlists."""
-    frames = [s.users, s.content, s.sessions, s.impressions, s.raw.playlists]
+    rows = F.count("*")
+    counts = [(s.users, rows), (s.content, rows), (s.sessions, rows),
+              (s.impression_counts, F.coalesce(F.sum("pairings"), F.lit(0))), (s.raw.playlists, rows)]
     out = None
-    for label, df in zip(PLATFORM_METRICS, frames):
-        row = df.agg(F.count("*").cast("string").alias("value")).select(F.lit(label).alias("metric"), "value")
+    for label, (df, count) in zip(PLATFORM_METRICS, counts):
+        row = df.agg(count.cast("string").alias("value")).select(F.lit(label).alias("metric"), "value")
         out = row if out is None else out.unionByName(row)
     return out

@@ -207,3 +207,19 @@ def test_a_load_derives_events_from_stored_tables(spark, store, monkeypatch):
     pipeline.land_raw_feeds(spark, data_dir("sf0.001"), store)
     pipeline.load_silver_layer(spark, store)
     assert "bronze" not in sources["streaming_sessions"] + sources["ad_impressions"]
+
+
+def test_a_stream_rewrites_only_days_with_new_rows(spark, tmp_path):
+    """An ad that was shown before, and comes again as it was, leaves its earlier days alone."""
+    from reelhouse.sources.feeds import FEED_SCHEMAS, SIDE_SCHEMAS
+    from reelhouse.streaming import live
+    table = lambda name, *found: spark.createDataFrame([tuple(r.get(c) for c in (FEED_SCHEMAS | SIDE_SCHEMAS)[name].fieldNames()) for r in found],
+                                                       (FEED_SCHEMAS | SIDE_SCHEMAS)[name])
+    table("raw_streaming_logs").write.parquet(str(tmp_path / "in/raw_streaming_logs/0"))
+    for i in (1, 2):
+        shown = {"raw_impression_id": i, "ad_id": "ad", "timestamp": f"2025-03-0{i} 10:00:00", "metadata_raw": '{"advertiser": "A"}', "fecha_ingesta": DAY[i]}
+        table("raw_ad_impressions", shown).coalesce(1).write.parquet(str(tmp_path / f"in/raw_ad_impressions/{i}"))
+    stream = lambda name: live.read_feed_stream(spark, str(tmp_path / "in" / name / "*"), name)
+    live.maintain_daily_metrics(stream("raw_streaming_logs"), stream("raw_ad_impressions"), *[table(n) for n in (
+        "user_registrations", "raw_catalog_data", "country_lookup", "raw_subscription_data")], str(tmp_path / "out"), str(tmp_path / "state")).awaitTermination()
+    assert rows(spark.read.parquet(str(tmp_path / "out/touched_days"))) == {(dt.date(2025, 3, 1), 0), (dt.date(2025, 3, 2), 1)}
