@@ -209,6 +209,11 @@ def test_a_load_derives_events_from_stored_tables(spark, store, monkeypatch):
     assert "bronze" not in sources["streaming_sessions"] + sources["ad_impressions"]
 
 
+def test_jobs_over_one_load_share_its_events(spark):
+    once = pipeline.derived_once(Q.silver(spark, data_dir("sf0.001")))
+    assert "raw_" not in " ".join(once.impression_counts.inputFiles())
+
+
 def test_a_stream_rewrites_only_days_with_new_rows(spark, tmp_path):
     """An ad that was shown before, and comes again as it was, leaves its earlier days alone."""
     from reelhouse.sources.feeds import FEED_SCHEMAS, SIDE_SCHEMAS
