@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelhouse.functions import cleanse
-from reelhouse.functions.parse import read_date, read_timestamp, read_wallclock, seconds_between
+from reelhouse.functions.parse import read_date, read_timestamp, read_wallclock, seconds_between, written_clock
 
 
 def _apply(spark, values, rule):
@@ -91,6 +91,14 @@ def test_wallclock_duration_ignores_offsets(spark):
     assert got == [Decimal("18255.00"), Decimal("-0.01"), None]
 
 
+def test_written_clock_is_the_wallclock(spark):
+    texts = ["2025-02-02 14:22:48-05:00", "2025-02-02T19:27:03Z", " 2025-01-01 09:59:59.995 ", "2025-01-01", "2025-01-01Z",
+             "2025-01-01 10:00:00+99:00", "2025-02-30", "junk", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "x string")
+    for row in df.select(written_clock("x", read_timestamp("x")), read_wallclock("x").cast("timestamp")).collect():
+        assert row[0] == row[1]
+
+
 def test_dates(spark):
     df = spark.createDataFrame([("2025-03-01",), (" 2025/03/01 ",), ("2025-02-30",), ("pendiente",), ("",),
                                 (None,), ("2025-03/01",)], "x string")
