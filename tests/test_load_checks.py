@@ -32,6 +32,14 @@ def test_every_column_rule_is_reported(spark):
         (c, r, 0) for c, r in [("email", "not_null"), ("email", "max_length"), ("email", "unique"), ("name", "not_null"), ("name", "max_length")]}
 
 
+def test_stored_facts_need_no_file_for_each_date(spark, tmp_path):
+    days = [(day.date(), f"{i}@x", 1) for i, day in enumerate(DAY)]
+    fact = spark.createDataFrame(days, "activity_date date, email string, raw_catalog_id long")
+    stored = pipeline.publish_fact(TableStore(spark, str(tmp_path)), "fact_user_activity", fact)
+    assert len(stored.inputFiles()) < len(DAY)
+    assert stored.dtypes == fact.dtypes and rows(stored) == set(days)
+
+
 def account(spark, clean: list[int]) -> Account:
     raw = spark.createDataFrame([(1, False, False, False), (2, True, False, False), (3, False, True, False), (4, False, False, False), (5, False, False, True)],
                                 "id long, no_id boolean, unmatched boolean, duplicate boolean")
