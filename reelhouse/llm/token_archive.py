@@ -27,6 +27,7 @@ from reelhouse.sources.store import warehouse_root
 
 FIRST_SYMBOL = 1 << 24  # ids are smaller, new symbols start here
 PAYING_USES = 4  # a rule takes the room of four symbols
+SLOTS = 1 << 18  # of the table that rules out rare pairs; it fits a core's cache
 BLOCK_SCHEMA = ("shard int, block int, shard_start long, n_ids long, doc_ids array<long>, lengths array<int>, "
                 "levels array<int>, rules binary, spans binary, symbols binary")
 
@@ -83,11 +84,11 @@ class Grammar:
 
 def _overlapping(seq: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Whether the pair at each place is every second one in a run of a single symbol."""
-    same = seq[at] == seq[at + 1]
-    if same.any():
-        places, equal = np.arange(len(seq) - 1), seq[:-1] == seq[1:]
-        same &= ((places - np.maximum.accumulate(np.where(equal, -1, places))) % 2 == 0)[at]
-    return same
+    equal = np.flatnonzero(seq[:-1] == seq[1:])
+    begins = np.maximum.accumulate(np.where(np.diff(equal, prepend=-2) > 1, equal, 0))
+    second = np.zeros(len(seq), bool)
+    second[equal[(equal - begins) % 2 == 1]] = True
+    return second[at]
 
 
 def compress(ids: np.ndarray) -> Grammar:
@@ -102,16 +103,20 @@ def compress(ids: np.ndarray) -> Grammar:
     seq, rules, spans, levels = ids.astype(np.int32), [np.zeros((0, 2), np.int32)], np.zeros(0, np.int64), []
     least, live = max(PAYING_USES, len(seq) // 4096), None
     while len(seq) > PAYING_USES:
-        at = np.arange(len(seq) - 1) if live is None else live
-        slot = (seq[at].astype(np.uint32) * np.uint32(2654435761) ^ seq[at + 1].astype(np.uint32) * np.uint32(2246822519)) >> np.uint32(12)
-        at = at[np.bincount(slot, minlength=1 << 20)[slot] >= least]  # a slot counts its pairs together
+        at = live
+        if live is None or len(live) > SLOTS // 8:
+            left, right = (seq[:-1], seq[1:]) if live is None else (seq[live], seq[live + 1])
+            slot = ((left.astype(np.uint32) * np.uint32(2654435761) ^ right.astype(np.uint32) * np.uint32(2246822519)) % np.uint32(SLOTS)).astype(np.intp)
+            at = np.flatnonzero((np.bincount(slot, minlength=SLOTS) >= least)[slot])  # a slot counts its pairs together
+            at = at if live is None else live[at]
         at = at[~_overlapping(seq, at)]
-        pairs, which, n = np.unique(seq[at].astype(np.int64) << 32 | seq[at + 1], return_inverse=True, return_counts=True)
+        which, pairs = pd.factorize(seq[at].astype(np.int64) << 32 | seq[at + 1])
+        n = np.bincount(which, minlength=len(pairs))
+        many = np.flatnonzero(n >= least)
         rank = np.zeros(len(pairs), np.int32)
-        rank[n >= least] = np.argsort(np.argsort(n[n >= least], kind="stable"), kind="stable") + 1
-        frequent = rank[which] > 0
-        at, which = at[frequent], which[frequent]
+        rank[many[np.lexsort((pairs[many], n[many]))]] = np.arange(1, len(many) + 1)
         own = rank[which]
+        at, which, own = at[own > 0], which[own > 0], own[own > 0]
         near = np.zeros(len(seq) + 1, np.int32)  # rank of the pair that starts one to the left
         near[at + 1] = own
         wins = (own > near[at]) & (own >= near[at + 2])
