@@ -13,6 +13,7 @@ from reelhouse import queries as Q
 from reelhouse.operators.keys import carry_ids
 from reelhouse.plans import history, identities, pipeline, quality, resent, usage
 from reelhouse.plans.quality import Account, ColumnRule
+from reelhouse.plans.silver import Silver
 from reelhouse.sources.store import TableStore
 from tests.conftest import data_dir
 
@@ -217,6 +218,14 @@ def test_a_load_derives_events_from_stored_tables(spark, store, monkeypatch):
     assert "bronze" not in sources["streaming_sessions"] + sources["ad_impressions"]
 
 
+def test_a_load_types_playbacks_once(spark, store, monkeypatch):
+    typed, pair = [], Silver._paired_logs
+    monkeypatch.setattr(Silver, "_paired_logs", lambda self, *logs: typed.append(1) or pair(self, *logs))
+    pipeline.land_raw_feeds(spark, data_dir("sf0.001"), store)
+    pipeline.load_silver_layer(spark, store)
+    assert len(typed) == 1
+
+
 def test_jobs_over_one_load_share_its_events(spark):
     once = pipeline.derived_once(Q.silver(spark, data_dir("sf0.001")))
     assert "raw_" not in " ".join(once.impression_counts.inputFiles())
