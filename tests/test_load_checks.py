@@ -226,6 +226,16 @@ def test_a_load_types_playbacks_once(spark, store, monkeypatch):
     assert len(typed) == 1
 
 
+def test_large_shuffles_are_cut_small_whatever_the_session_asks_for(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    try:
+        counted = spark.range(6_000_000).groupBy("id").count()
+        assert counted.select(F.spark_partition_id().alias("task")).distinct().count() > 2
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_jobs_over_one_load_share_its_events(spark):
     once = pipeline.derived_once(Q.silver(spark, data_dir("sf0.001")))
     assert "raw_" not in " ".join(once.impression_counts.inputFiles())
