@@ -50,7 +50,7 @@ class Ending(dict):
 class PieceEncoder:
     """Encodes and decodes texts with the pieces of one serialized BPE model."""
 
-    def __init__(self, model: bytes, max_words: int = 400_000):
+    def __init__(self, model: bytes, max_words: int = 100_000):
         self.processor = p = sentencepiece.SentencePieceProcessor(model_proto=model)
         special = lambda i: p.is_control(i) or p.is_unknown(i) or p.is_unused(i) or p.is_byte(i)
         self.ids = {p.id_to_piece(i): i for i in range(p.get_piece_size()) if not special(i)}
