@@ -9,11 +9,16 @@ between sets save most of the comparisons that the lists would ask for:
   is highly similar to its leader is in the leader's component, and what is
   known of one member answers for the others: pairs inside a component are
   never looked at again.
+* Where many sets of a list are left in other components, as in large groups of
+  near copies, they are compared with further single members of their lists, and
+  again as long as that joins components.
 * The sets of lists that still span several components are compared across
   components. Lists are sorted by size and cut into blocks; where the positions
   and sizes of two blocks leave no room for the needed overlap, both are skipped.
 
-The number of lists that two sets share bounds their overlap. Pairs that can
+The number of lists that two sets share bounds their overlap. In crowded lists the
+bitmaps below are compared before a pair is written down at all, so large groups
+of texts that are almost similar don't leave the square of their size. Pairs that can
 still be similar have small bitmaps of their sets compared, which bound the overlap
 from above, and only the pairs left after that have their whole sets compared.
 """
@@ -21,7 +26,7 @@ from above, and only the pairs left after that have their whole sets compared.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pandas as pd
@@ -182,14 +187,60 @@ def similar(pairs: DataFrame, sets: DataFrame, documents: DataFrame, width: int,
     return pairs.join(side("a"), "a").join(side("b"), "b").where(linked("a_set", "b_set")).select("a", "b")
 
 
-def cross_pairs(lists: DataFrame, percent: int, block: int = 512, most_held: int = 1_000_000) -> DataFrame:
-    """Pairs (a, b) of sets in one list but in different components that may be similar by size and position.
+def with_component(lists: DataFrame, known: DataFrame) -> DataFrame:
+    """``lists`` with the component of each document; one that ``known`` lacks is its own."""
+    return lists.join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+
+
+def spanning_lists(lists: DataFrame, turn: int = 0, most: int = 50) -> DataFrame:
+    """(shingle, crowded, one) of the lists whose sets are in several components.
+
+    A list is crowded if it has more than ``most`` pairs across components for
+    each of its sets. ``one`` is one of its sets, another in each list and ``turn``.
+    """
+    drawn = F.struct(F.xxhash64("shingle", "doc_id", F.lit(turn)).alias("draw"), "doc_id", "component")
+    crossing = F.sum("docs") * F.sum("docs") - F.sum(F.col("docs") * F.col("docs"))
+    return (lists.groupBy("shingle", "component").agg(F.count("*").alias("docs"), F.min(drawn).alias("one"))
+            .groupBy("shingle").agg((crossing > 2 * most * F.sum("docs")).alias("crowded"), F.min("one").alias("one"), F.count("*").alias("spanned"))
+            .where("spanned > 1").drop("spanned"))
+
+
+def crowded_pairs(lists: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) of one set of each crowded list with its sets in other components."""
+    return (lists.join(spanning_lists(lists, turn).where("crowded"), "shingle").where("component <> one.component")
+            .select(F.least("doc_id", "one.doc_id").alias("a"), F.greatest("doc_id", "one.doc_id").alias("b")).distinct())
+
+
+def with_room(x: np.ndarray, y: np.ndarray, n: np.ndarray, bitmaps: np.ndarray, percent: int, most_bytes: int = 1 << 24) -> np.ndarray:
+    """Whether the bitmaps of sets x and y leave room for the overlap they need: :func:`most_overlap` for many pairs."""
+    widths = np.fromiter(map(len, bitmaps), np.int64, len(bitmaps))
+    narrower, out = np.minimum(widths[x], widths[y]), np.zeros(len(x), bool)
+    for width in np.unique(narrower):
+        places = np.flatnonzero(narrower == width)
+        docs = np.unique(np.concatenate([x[places], y[places]]))
+        folded = np.stack([np.bitwise_or.reduce(np.frombuffer(bitmaps[d], np.uint8).reshape(-1, width)) for d in docs])
+        for i in range(0, len(places), most_bytes // int(width) + 1):
+            pair = places[i:i + most_bytes // int(width) + 1]
+            left, right = (folded[np.searchsorted(docs, side[pair])] for side in (x, y))
+            alone = lambda own, other: np.bitwise_count(own & ~other).sum(1, dtype=np.int64)
+            shared = np.minimum(n[x[pair]] - alone(left, right), n[y[pair]] - alone(right, left))
+            out[pair] = shared >= least_overlap(n[x[pair]], n[y[pair]], percent)
+    return out
+
+
+def pairs_in_lists(lists: DataFrame, sets: DataFrame, percent: int, block: int = 512, most_held: int = 1_000_000) -> DataFrame:
+    """(a, b, least, lists): sets in one list but in different components that may be similar by size and position.
+
+    ``least`` is the number of lists that the two must share, ``lists`` in how many
+    they were found; a pair can have several rows, whose ``lists`` add up.
 
     ``lists`` has shingle, doc_id, n, at, component and leader. Sets of one group
     meet in many lists. These mostly have one leader and so come to one task,
-    which counts a pair's lists together before it passes the pair on.
+    which counts a pair's lists together before it passes the pair on. Crowded
+    lists are dealt out one by one instead, with the bitmaps of their sets, so
+    that only pairs that may be similar leave the task.
     """
-    def of_list(doc: np.ndarray, n: np.ndarray, at: np.ndarray, comp: np.ndarray) -> Iterator[tuple]:
+    def of_list(doc: np.ndarray, n: np.ndarray, at: np.ndarray, comp: np.ndarray, bitmaps: np.ndarray) -> Iterator[tuple]:
         left = n - at  # n-grams from the shared one on
         for i in range(0, len(doc), block):
             I = slice(i, i + block)
@@ -205,6 +256,9 @@ def cross_pairs(lists: DataFrame, percent: int, block: int = 512, most_held: int
                 x, y = np.nonzero(np.triu(fits, 1) if i == j else fits)
                 if len(x):
                     x, y = x + i, y + j
+                    if bitmaps[0] is not None:
+                        fits = with_room(x, y, n, bitmaps, percent)
+                        x, y = x[fits], y[fits]
                     yield np.minimum(doc[x], doc[y]), np.maximum(doc[x], doc[y]), least_lists(n[x], n[y], n[y], percent)
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -213,13 +267,13 @@ def cross_pairs(lists: DataFrame, percent: int, block: int = 512, most_held: int
             rows = rest if batch is None else batch if rest is None else pd.concat([rest, batch], ignore_index=True)
             if rows is None:
                 return
-            shingle, doc, n, at, comp = (rows[c].to_numpy() for c in ("shingle", "doc_id", "n", "at", "component"))
+            shingle, doc, n, at, comp, bitmaps = (rows[c].to_numpy() for c in ("shingle", "doc_id", "n", "at", "component", "bitmap"))
             cuts = [0, *(np.flatnonzero(np.diff(shingle)) + 1)]  # of whole lists; the last one may go on
             if batch is None:
                 cuts.append(len(rows))
             rest = rows.iloc[cuts[-1]:]
             for a, b in zip(cuts, cuts[1:]):
-                for part in of_list(doc[a:b], n[a:b], at[a:b], comp[a:b]):
+                for part in of_list(doc[a:b], n[a:b], at[a:b], comp[a:b], bitmaps[a:b]):
                     found.append(part)
                     size += len(part[0])
                     if size > most_held:
@@ -235,10 +289,18 @@ def cross_pairs(lists: DataFrame, percent: int, block: int = 512, most_held: int
         starts = np.flatnonzero(np.r_[True, (np.diff(a) != 0) | (np.diff(b) != 0)])
         return pd.DataFrame({"a": a[starts], "b": b[starts], "least": least[starts], "lists": np.diff(np.r_[starts, len(a)])})
 
-    spans = lists.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi").select("shingle")
-    met = (lists.join(spans, "shingle").select(F.col("leader.doc_id").alias("leader"), "shingle", "doc_id", "n", "at", "component")
-           .repartition("leader").sortWithinPartitions("leader", "shingle", "n", "doc_id").mapInPandas(pairs, "a long, b long, least long, lists long"))
-    return met.groupBy("a", "b").agg(F.sum("lists").alias("lists"), F.max("least").alias("least")).where("lists >= least").select("a", "b")
+    met = lists.join(spanning_lists(lists).select("shingle", "crowded"), "shingle")
+    columns = ["shingle", "doc_id", "n", "at", "component"]
+    few = met.where("not crowded").select(F.col("leader.doc_id").alias("dealt_by"), *columns, F.lit(None).cast("binary").alias("bitmap"))
+    many = met.where("crowded").join(sets.select("doc_id", "n", "bitmap"), ["doc_id", "n"]).select(F.col("shingle").alias("dealt_by"), *columns, "bitmap")
+    return (few.union(many).repartition("dealt_by").sortWithinPartitions("dealt_by", "shingle", "n", "doc_id")
+            .mapInPandas(pairs, "a long, b long, least long, lists long"))
+
+
+def cross_pairs(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets in different components that share as many lists as similar sets do."""
+    return (pairs_in_lists(lists, sets, percent).groupBy("a", "b").agg(F.sum("lists").alias("lists"), F.max("least").alias("least"))
+            .where("lists >= least").select("a", "b"))
 
 
 def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -269,10 +331,16 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     led = similar(led, sets, documents, width, percent)
     led = stored(led, "links")
     known = components(led)
-    labelled = lists.join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    crossing = stored(similar(cross_pairs(labelled, percent), sets, documents, width, percent), "links")
     # Known components are stars already; only links between them are new.
-    final = components(known.select(F.col("node").alias("a"), F.col("component").alias("b")).union(crossing))
+    joined = lambda links: components(known.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
+    for turn in count():
+        pairs = stored(crowded_pairs(with_component(lists, known), turn), "crowded-pairs")
+        links = None if pairs.isEmpty() else stored(similar(pairs, sets, documents, width, percent), "links")
+        if links is None or links.isEmpty():
+            break
+        known = joined(links)
+    crossing = stored(similar(cross_pairs(with_component(lists, known), sets, percent), sets, documents, width, percent), "links")
+    final = joined(crossing)
 
     with_first = sets.select("doc_id", "n").join(copies, "doc_id", "left").withColumn("node", F.coalesce("first_id", "doc_id"))
     return with_first.join(final, "node", "left").select(

@@ -104,6 +104,27 @@ def test_bitmaps_never_bound_an_overlap_too_low():
     assert jaccard_join.most_overlap(100, jaccard_join.set_bitmap(x), 100, jaccard_join.set_bitmap(y)) == 0
 
 
+def test_bitmaps_of_many_pairs_give_the_same_bounds():
+    rng = np.random.default_rng(6)
+    pool = rng.integers(-2**63, 2**63, 300)
+    sets = [np.unique(rng.choice(pool, size)) for size in rng.integers(1, 900, 60)]
+    n, bitmaps = np.array([len(s) for s in sets]), np.array([jaccard_join.set_bitmap(s) for s in sets], object)
+    x, y = np.triu_indices(len(sets), 1)
+    bounds = [jaccard_join.most_overlap(n[i], bitmaps[i], n[j], bitmaps[j]) >= jaccard_join.least_overlap(n[i], n[j], 50) for i, j in zip(x, y)]
+    assert jaccard_join.with_room(x, y, n, bitmaps, 50, most_bytes=1000).tolist() == bounds and len(set(bounds)) == 2
+
+
+def test_almost_similar_texts_do_not_leave_all_their_pairs(spark):
+    shared = [f"shared{i}" for i in range(55)]
+    texts = [" ".join([f"own{d}x{i}" for i in range(10)] + shared) for d in range(200)]  # any two are 72 % similar
+    texts.append(texts[0] + " more")
+    sets = jaccard_join.index_sets(spark.createDataFrame(rows_of(enumerate(texts)), SCHEMA), 5, 80)
+    lists = sets.select("doc_id", "n", F.posexplode("first").alias("at", "shingle"), F.col("doc_id").alias("component"),
+                        F.struct(F.lit(0).cast("long").alias("doc_id"), "n").alias("leader"))
+    assert jaccard_join.pairs_in_lists(lists, sets, 80).count() < 10 * len(texts)
+    assert (0, 200) in {tuple(r) for r in jaccard_join.cross_pairs(lists, sets, 80).collect()}
+
+
 def test_similar_documents_equal_all_pairs(spark, odd, empty):
     rng, texts = random.Random(3), []
     for group in range(12):
