@@ -11,9 +11,10 @@ Parquet, which Spark commits atomically on any file system.
 from __future__ import annotations
 
 import os
-import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count, islice
 
 import numpy as np
 import pandas as pd
@@ -157,40 +158,80 @@ class WordTokenizer:
 
     Texts are cut before single spaces that a visible character follows, where
     these tokenizers always start a new token. Other texts, and those that spell
-    out a special token, are encoded whole.
+    out a special token, are encoded whole. Each word has a number, under which
+    its ids are found; the first word of a text follows no space, so it is
+    another word and written with a space in front. Once there are more than
+    ``max_words``, only those of the latest texts are kept.
     """
 
     def __init__(self, definition: str, max_words: int = 700_000):
         self.tokenizer = Tokenizer.from_str(definition)
-        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.encoded_whole = re.compile("|".join([r" (?!\S)", *special])).search
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         space = self.tokenizer.encode(" ", add_special_tokens=False).tokens[0]  # how the vocabulary spells it
         self.starts = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.starts[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith(space)]] = True
-        self.known: dict[str, bytes] = {}
+        self.numbers: defaultdict[str, int] = defaultdict(count().__next__)
+        self.ids, self.begins, self.sizes = np.zeros(0, "<u4"), np.zeros(0, np.int64), np.zeros(0, np.int64)  # size -1: no word
+        self.latest = np.zeros(0, np.int64)
         self.max_words = max_words
 
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _whole(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
-        parts = [[t] if self.encoded_whole(t) else t.split(" ") for t in texts]
-        heads = self._whole([words[0] for words in parts])
-        for words in parts:
-            words[0] = ""  # stands for the head
-        if len(self.known) > self.max_words:
-            self.known.clear()
-        self.known[""] = b""
-        self._learn(list(set().union(*parts) - self.known.keys()))
-        return [head + b"".join(map(self.known.__getitem__, words)) for head, words in zip(heads, parts)]
-
-    def _learn(self, words: list[str], at_once: int = 500) -> None:
+        if len(self.numbers) > self.max_words:
+            self._keep(np.unique(self.latest))
+        whole = np.array([t[-1:] == " " or "  " in t or any(s in t for s in self.special) for t in texts], bool)
+        cut = np.flatnonzero(~whole)
+        out = [b""] * len(texts)
+        if len(cut):
+            words = " ".join([texts[i] for i in cut]).split(" ")
+            ends = np.cumsum([texts[i].count(" ") + 1 for i in cut])
+            for first in [0, *ends[:-1].tolist()]:
+                words[first] = " " + words[first]
+            known = len(self.numbers)
+            self.latest = found = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+            self._learn(list(islice(reversed(self.numbers), len(self.numbers) - known))[::-1])
+            sizes = self.sizes[found]
+            whole[cut[np.searchsorted(ends, np.flatnonzero(sizes < 0), "right")]] = True
+            sizes = np.maximum(sizes, 0)
+            upto = np.cumsum(sizes)
+            ids = self._gathered(found, sizes, upto)
+            stops = upto[ends - 1].tolist()
+            for i, a, b in zip(cut.tolist(), [0, *stops], stops):
+                out[i] = ids[a:b].tobytes()
+        rest = np.flatnonzero(whole).tolist()
+        for i, ids in zip(rest, self._whole([texts[i] for i in rest])):
+            out[i] = ids.tobytes()
+        return out
+
+    def _gathered(self, numbers: np.ndarray, sizes: np.ndarray, upto: np.ndarray) -> np.ndarray:
+        """The ids of the words with these numbers, one word after the other."""
+        return self.ids[np.repeat(self.begins[numbers] - upto + sizes, sizes) + np.arange(upto[-1])]
+
+    def _learn(self, words: list[str], at_once: int = 100) -> None:
         """Encode new words, many in one text; only a word's first token starts with a space."""
-        groups = [words[i:i + at_once] for i in range(0, len(words), at_once)]
-        for group, ids in zip(groups, self._whole([" " + " ".join(g) for g in groups])):
-            starts = np.flatnonzero(self.starts[np.frombuffer(ids, "<u4")]) * 4
-            self.known.update(zip(group, [ids[a:b] for a, b in zip(starts, [*starts[1:], len(ids)])], strict=True))
+        first = np.array([w[:1] == " " for w in words], bool)
+        odd = np.array([w[:1].isspace() for w in words], bool) & ~first  # two blanks can be one token
+        inner = [w for w, other in zip(words, first | odd) if not other]
+        heads = self._whole([w[1:] for w, head in zip(words, first) if head])
+        ids = np.concatenate([np.zeros(0, "<u4"), *self._whole([" " + " ".join(inner[i:i + at_once]) for i in range(0, len(inner), at_once)])])
+        sizes, begins = np.full(len(words), -1), np.zeros(len(words), np.int64)
+        starts = np.flatnonzero(self.starts[ids])
+        begins[~(first | odd)], sizes[~(first | odd)] = starts, np.diff(starts, append=len(ids))
+        sizes[first] = [len(h) for h in heads]
+        begins[first] = len(ids) + np.cumsum(sizes[first]) - sizes[first]
+        self.begins, self.sizes = np.concatenate([self.begins, begins + len(self.ids)]), np.concatenate([self.sizes, sizes])
+        self.ids = np.concatenate([self.ids, ids, *heads])
+
+    def _keep(self, numbers: np.ndarray) -> None:
+        """Forget all words but those with these numbers, which are numbered anew."""
+        words = list(self.numbers)
+        self.numbers = defaultdict(count(len(numbers)).__next__, zip([words[i] for i in numbers], range(len(numbers))))
+        sizes = np.maximum(self.sizes[numbers], 0)
+        upto = np.cumsum(sizes)
+        self.ids, self.begins, self.sizes = self._gathered(numbers, sizes, upto), upto - sizes, self.sizes[numbers]
 
 
 def write_archive(documents: DataFrame, definition: str, path: str, end_id: int = 0, block_ids: int = 1 << 20) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 import re
 import zlib
@@ -271,8 +272,18 @@ def test_pieces_equal_the_library(spark, odd):
     assert all(r["decoded"] == (r["text"] or "") for r in back)
 
 
+def test_a_full_word_table_keeps_the_latest_words():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        tokenizer = token_archive.WordTokenizer(f.read(), max_words=4)
+    learned, learn = [], tokenizer._learn
+    tokenizer._learn = lambda words: (learned.append(words), learn(words))
+    texts = [["one two three four five"], ["zero four five six,", "one \n two", " four", "", "a  b", "<|endoftext|> five"], ["zero five six, four"]]
+    for batch in texts:
+        assert tokenizer.encode(batch) == [np.array(tokenizer.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in batch]
+    assert "six," in learned[1] and not {"four", "five"} & {*learned[1]} and learned[2] == []
+
+
 def test_token_archive_round_trip(spark, odd, empty, tmp_path):
-    import os
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         definition = f.read()
     tokenizer = Tokenizer.from_str(definition)
