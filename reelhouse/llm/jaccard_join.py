@@ -219,11 +219,13 @@ def with_room(x: np.ndarray, y: np.ndarray, n: np.ndarray, bitmaps: np.ndarray,
         places = np.flatnonzero(narrower == width)
         docs = np.unique(np.concatenate([x[places], y[places]]))
         folded = np.stack([np.bitwise_or.reduce(np.frombuffer(bitmaps[d], np.uint8).reshape(-1, width)) for d in docs])
+        folded = folded.view(np.uint64) if width % 8 == 0 else folded
+        taken = np.bitwise_count(folded).sum(1, dtype=np.int64)
         for i in range(0, len(places), most_bytes // int(width) + 1):
             pair = places[i:i + most_bytes // int(width) + 1]
-            left, right = (folded[np.searchsorted(docs, side[pair])] for side in (x, y))
-            alone = lambda own, other: np.bitwise_count(own & ~other).sum(1, dtype=np.int64)
-            shared = np.minimum(n[x[pair]] - alone(left, right), n[y[pair]] - alone(right, left))
+            left, right = (np.searchsorted(docs, side[pair]) for side in (x, y))
+            both = np.bitwise_count(folded[left] & folded[right]).sum(1, dtype=np.int64)
+            shared = both + np.minimum(n[x[pair]] - taken[left], n[y[pair]] - taken[right])
             out[pair] = shared >= least_overlap(n[x[pair]], n[y[pair]], percent)
     return out
 
